@@ -450,3 +450,22 @@ def consolidate_rules(rules: DataFrame) -> tuple[DataFrame, int]:
         F.lit(merges).cast("bigint").alias("merges"),
     )
     return merged, int(merges)
+
+
+# ---------------------------------------------------------------- rule packs
+
+PACK_COLUMNS = ["name", "priority", "is_active", "match_type", "conditions", "actions"]
+
+
+def export_rules(rules: DataFrame) -> DataFrame:
+    """Valid rules as a portable pack, numbered by id, without ids or creation times."""
+    from ledgerflow.operators.common import with_positions
+
+    valid = valid_rules(rules)
+    return with_positions(valid, [F.col("id")]).select(F.col("position").cast("bigint"), *PACK_COLUMNS)
+
+
+def rule_pack_document(pack: DataFrame) -> DataFrame:
+    """The pack as one JSON array, in position order, in a single text row."""
+    entries = F.sort_array(F.collect_list(F.struct("position", F.struct(*PACK_COLUMNS).alias("rule"))))
+    return pack.agg(F.to_json(F.transform(entries, lambda e: e["rule"])).alias("value"))
