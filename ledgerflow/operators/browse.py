@@ -11,7 +11,9 @@ from ledgerflow.functions.amounts import money_sum
 from ledgerflow.functions.text import contains_ci
 from ledgerflow.operators.common import in_period, top_positions, with_positions
 
-NEWEST_FIRST = [F.col("date").desc(), F.col("id").desc()]
+def newest_first() -> list[Column]:
+    """Newest first: date descending, then id descending."""
+    return [F.col("date").desc(), F.col("id").desc()]
 
 
 def search(df: DataFrame, text: str) -> DataFrame:
@@ -55,14 +57,14 @@ def category_detail(slice_df: DataFrame, category: str) -> DataFrame:
     """
     rows = slice_df.where(F.col("category") == F.lit(category))
     total = rows.groupBy("category").agg(money_sum(F.col("amount")).alias("category_total"))
-    numbered = with_positions(rows, NEWEST_FIRST)
+    numbered = with_positions(rows, newest_first())
     return numbered.join(F.broadcast(total), "category")
 
 
 def review_queue(effective: DataFrame, limit: int = 100) -> tuple[DataFrame, int]:
     """The newest uncategorized rows and the number of all uncategorized rows."""
     rows = effective.where(F.col("is_categorized") == F.lit(False))
-    return top_positions(rows, NEWEST_FIRST, limit), rows.count()
+    return top_positions(rows, newest_first(), limit), rows.count()
 
 
 def similar_transactions(ledger: DataFrame, probes: DataFrame, days: int = 0) -> DataFrame:

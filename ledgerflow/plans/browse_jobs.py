@@ -20,7 +20,7 @@ def transaction_list(spark: SparkSession, root: str, account_id: int = 7, start:
     """
     t = Tables(spark, root)
     rows = B.search(B.period_slice(overlay(t.ledger, t.ledger_overrides), start, end, [account_id]), text)
-    rows, total = B.page(rows, B.NEWEST_FIRST, page_size, offset)
+    rows, total = B.page(rows, B.newest_first(), page_size, offset)
     rows = B.with_provenance(rows, t.import_log)
     return rows.select(
         "id", "position", "date", "payee", "notes", "amount", "category", "is_categorized",
