@@ -112,13 +112,35 @@ def rule_holds(conditions: Column, match_type: Column) -> Column:
     return nonempty & F.coalesce(verdict, F.lit(False))
 
 
+# Characters from most to least common in payee and notes text; a rarer piece of a
+# pattern finds fewer candidate rows.
+_COMMON = " enisratdhulcgmobwfkzvpüäößjyxq"
+
+
+def _rarest_piece(lv: Column) -> Column:
+    """The three-character piece of ``lv`` made of the least common characters."""
+    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.length(lv) - (GRAM - 1), F.lit(1))),
+                         lambda i: F.substring(lv, i, GRAM))
+    scored = F.transform(
+        pieces,
+        lambda g: F.struct(
+            F.aggregate(F.split(g, ""), F.lit(0),
+                        lambda acc, ch: acc + F.when(F.instr(F.lit(_COMMON), ch) == 0, F.lit(40))
+                        .otherwise(F.instr(F.lit(_COMMON), ch))).alias("score"),
+            g.alias("piece"),
+        ),
+    )
+    return F.array_max(scored)["piece"]
+
+
 def _anchors(rules: DataFrame) -> DataFrame:
     """One row per condition a rule can be found by, with what a hit must then pass.
 
     For an ``any`` rule every usable condition is an anchor and a hit must pass
     that condition. Any other rule gets one anchor, its most selective condition,
     and a hit must pass all of its conditions; a rule with an unusable condition
-    can never match and gets none.
+    can never match and gets none. ``code`` says which text a row probes with
+    (``e`` exact or ``g`` pieces, then the field) and ``key`` what it must find.
     """
     flat = rules.select(
         F.col("id").alias("rule_id"), "match_type", "conditions",
@@ -135,12 +157,10 @@ def _anchors(rules: DataFrame) -> DataFrame:
         .when(op.isin("<", ">") & read_number(value).isNotNull(), F.lit("scan"))
         .otherwise(F.lit("never"))
     )
-    code = F.element_at(F.map_from_arrays(F.array(*[F.lit(k) for k in FIELDS]),
-                                          F.array(*[F.lit(v) for v in FIELDS.values()])), field)
-    key = (
-        F.when(kind == "eq", F.concat(F.lit("e"), code, lv))
-        .when(kind == "gram", F.concat(F.lit("g"), code, F.substring(lv, 1, GRAM)))
-    )
+    field_code = F.element_at(F.map_from_arrays(F.array(*[F.lit(k) for k in FIELDS]),
+                                                F.array(*[F.lit(v) for v in FIELDS.values()])), field)
+    code = F.when(kind == "eq", F.concat(F.lit("e"), field_code)).when(kind == "gram", F.concat(F.lit("g"), field_code))
+    key = F.when(kind == "eq", lv).when(kind == "gram", _rarest_piece(lv))
     # Lower rank = more selective anchor: exact text, then longer substrings, then scans.
     rank = (
         F.when(kind == "eq", F.lit(0))
@@ -149,10 +169,10 @@ def _anchors(rules: DataFrame) -> DataFrame:
         .otherwise(F.lit(1000000))
     )
     flat = flat.select("rule_id", "match_type", "conditions", "pos", "c", field.alias("field"),
-                       kind.alias("kind"), key.alias("key"), rank.alias("rank"))
+                       kind.alias("kind"), code.alias("code"), key.alias("key"), rank.alias("rank"))
     is_any = F.col("match_type") == "any"
     any_anchors = flat.where(is_any & (F.col("kind") != "never")).select(
-        "rule_id", "kind", "field", "key", F.array("c").alias("check"), F.lit("any").alias("mode")
+        "rule_id", "kind", "field", "code", "key", "c", F.array("c").alias("check"), F.lit("any").alias("mode")
     )
     best = Window.partitionBy("rule_id").orderBy("rank", "pos")
     all_flat = flat.where(~is_any).withColumns(
@@ -162,51 +182,57 @@ def _anchors(rules: DataFrame) -> DataFrame:
         }
     )
     all_anchors = all_flat.where((F.col("_first") == 1) & ~F.col("_blocked")).select(
-        "rule_id", "kind", "field", "key", F.col("conditions").alias("check"), F.lit("all").alias("mode")
+        "rule_id", "kind", "field", "code", "key", "c", F.col("conditions").alias("check"), F.lit("all").alias("mode")
     )
     return any_anchors.unionByName(all_anchors)
 
 
-def _probe_keys(fields_eq: set[str], fields_gram: set[str]) -> Column:
-    """Every key a row can hit: its exact texts and its three-character pieces."""
-    parts = []
-    for field, code in FIELDS.items():
-        text = F.col(f"_t_{field}")
-        if field in fields_eq:
-            parts.append(F.array(F.concat(F.lit("e" + code), text)))
-        if field in fields_gram:
-            n = F.length(text) - (GRAM - 1)
-            pieces = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                                 lambda i: F.concat(F.lit("g" + code), F.substring(text, i, GRAM)))
-            parts.append(F.when(n >= 1, pieces).otherwise(F.array().cast("array<string>")))
-    if not parts:
-        return F.array().cast("array<string>")
-    return F.array_distinct(F.concat(*parts)) if len(parts) > 1 else F.array_distinct(parts[0])
+# Every overlapping three-character piece of a text, in one regular-expression pass.
+_PIECES = "(?s)(?=(.{%d}))" % GRAM
+
+
+def _probes(texts: DataFrame, codes: set[str]) -> DataFrame:
+    """One row per (row, code, key) a row can hit: its exact texts and its distinct pieces."""
+    pairs = []
+    for field, fc in FIELDS.items():
+        for kind in ("e", "g"):
+            if kind + fc in codes:
+                pairs.append(F.struct(F.lit(kind + fc).alias("code"), F.col(f"_t_{field}").alias("_text")))
+    inlined = texts.select("id", "_t_payee", "_t_notes", "_t_amount", F.inline(F.array(*pairs)))
+    keys = F.when(F.col("code").startswith("e"), F.array(F.col("_text"))).otherwise(
+        F.array_distinct(F.regexp_extract_all(F.col("_text"), F.lit(_PIECES), 1))
+    )
+    return inlined.select("id", "_t_payee", "_t_notes", "_t_amount", "code", "_text", F.explode(keys).alias("key"))
 
 
 def match_pairs(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (row ``id``, ``rule_id``) pair where the rule's conditions hold for the row.
 
     ``rows`` needs ``id, payee, notes, amount``; ``rules`` is in normal form. Priority
-    and activity play no part here.
+    and activity play no part here. A hit on an exact-text anchor of an ``any`` rule
+    is a match as it stands, a hit on a piece needs its substring confirmed, and a
+    hit for any other rule must pass all of the rule's conditions.
     """
     anchors = _anchors(rules).cache()
-    kinds = {(r["kind"], r["field"]) for r in anchors.select("kind", "field").distinct().collect()}
+    codes = {r["code"] for r in anchors.where(F.col("code").isNotNull()).select("code").distinct().collect()}
+    has_scan = anchors.where(F.col("kind") == "scan").limit(1).count() > 0
     texts = with_match_texts(rows.select("id", "payee", "notes", "amount"))
-    passes = F.forall(F.col("check"), condition_holds)
     out = []
-    keyed = anchors.where(F.col("kind").isin("eq", "gram"))
-    fields_eq = {f for k, f in kinds if k == "eq"}
-    fields_gram = {f for k, f in kinds if k == "gram"}
-    if fields_eq or fields_gram:
-        probes = texts.select("id", "_t_payee", "_t_notes", "_t_amount",
-                              F.explode(_probe_keys(fields_eq, fields_gram)).alias("key"))
-        hits = probes.join(small_side(keyed.select("key", "rule_id", "check")), "key")
-        out.append(hits.where(passes).select("id", "rule_id"))
-    if any(k == "scan" for k, _ in kinds):
-        scans = small_side(anchors.where(F.col("kind") == "scan").select("rule_id", "check"))
-        hits = texts.join(scans, passes)
-        out.append(hits.select("id", "rule_id"))
+    if codes:
+        keyed = small_side(anchors.where(F.col("code").isNotNull()).select("code", "key", "rule_id", "mode", "c", "check"))
+        hits = _probes(texts, codes).join(keyed, ["code", "key"])
+        single = F.when(F.col("code").startswith("e"), F.lit(True)).otherwise(
+            F.contains(F.col("_text"), F.lower(F.col("c.value")))
+        )
+        confirmed = hits.where(single)
+        passes = (F.col("mode") == "any") | F.forall(F.col("check"), condition_holds)
+        out.append(confirmed.where(passes).select("id", "rule_id"))
+    if has_scan:
+        scans = small_side(anchors.where(F.col("kind") == "scan").select("rule_id", "mode", "c", "check"))
+        passes = F.when(F.col("mode") == "any", condition_holds(F.col("c"))).otherwise(
+            F.forall(F.col("check"), condition_holds)
+        )
+        out.append(texts.join(scans, passes).select("id", "rule_id"))
     if not out:
         return rows.sparkSession.createDataFrame([], "id bigint, rule_id bigint")
     pairs = out[0]
