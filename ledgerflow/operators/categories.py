@@ -126,13 +126,3 @@ def delete_categories(categories: DataFrame, overrides: DataFrame, ids: DataFram
         "category_source", "is_transfer", "transfer_account_id",
     )
     return remaining, new_overrides
-
-
-def orphans_and(categories: DataFrame, names: list[str]) -> DataFrame:
-    """Ids of categories whose parent names no row, plus those with the given names."""
-    all_names = categories.select(F.col("name").alias("_n")).distinct()
-    orphan = categories.where(_has_parent() | (F.col("parent_category") == "")).join(
-        all_names, F.col("parent_category") == F.col("_n"), "left_anti"
-    ).where(F.col("parent_category").isNotNull())
-    named = categories.where(F.col("name").isin(*names)) if names else categories.limit(0)
-    return orphan.select("id").unionByName(named.select("id")).distinct()

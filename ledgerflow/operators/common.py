@@ -62,8 +62,3 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
         .withColumn(name, local + F.col("_offset"))
         .drop("_range", "_offset")
     )
-
-
-def one_row(df: DataFrame, *aggs: Column) -> DataFrame:
-    """A global aggregate: always exactly one row."""
-    return df.agg(*aggs)
