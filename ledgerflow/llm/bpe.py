@@ -22,6 +22,7 @@ from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +63,7 @@ class WordCodec:
     """
 
     #: Words kept with their ids in each Python worker; beyond that the memory starts anew.
-    CACHE_WORDS = 400_000
+    CACHE_WORDS = 800_000
 
     def __init__(self, spec: str):
         data = json.loads(spec)
@@ -120,7 +121,7 @@ class WordCodec:
                     return False
         return True
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
         coded = piece.encode("utf-8", "replace").decode("latin-1")
         coded = coded[:-1] + chr(ord(coded[-1]) + 256)
         fits, last, back = self._fits, [-1] * len(coded), [-1] * len(coded)
@@ -133,27 +134,29 @@ class WordCodec:
         while at >= 0:
             ids.append(last[at])
             at = back[at]
-        return tuple(reversed(ids))
+        return np.array(ids[::-1], "<u4").tobytes()
 
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        ids: list[int] = []
+    def _chunk(self, chunk: str) -> bytes:
+        ids = []
         for part in self._special.split(chunk) if any(s in chunk for s in self.special) else [chunk]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(np.array([self.special[part]], "<u4").tobytes())
                 continue
             if not part.isascii():
                 # Character by character: no special form for a sigma at a word's end.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for piece in self._pieces(part.lower()):
-                ids += self._known[piece]
-        return tuple(ids)
+            ids += map(self._known.__getitem__, self._pieces(part.lower()))
+        return b"".join(ids)
 
-    def encode_words(self, text: str) -> Iterator[tuple[int, ...]]:
-        """Ids of each stretch between spaces or line breaks; no token crosses those."""
-        return map(self._words.__getitem__, text.replace("\n", " ").split(" "))
+    def encode_bytes(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers.
+
+        Stretches between spaces or line breaks are looked up whole; no token crosses those.
+        """
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(self.encode_words(text)))
+        return np.frombuffer(self.encode_bytes(text), "<u4").tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens with their word ends, joined by spaces, as the vocabulary has no decoder."""

@@ -106,7 +106,7 @@ def pack_documents(docs: DataFrame, spec: str, key: str = "doc_id", text: str =
         for batch in batches:
             pieces: list[tuple] = []
             for doc, value in zip(batch["key"], batch["text"]):
-                pieces += packer.add(doc, np.array(words.encode(value), "<u4").tobytes() + end)
+                pieces += packer.add(doc, words.encode_bytes(value) + end)
             yield frame(pieces)
         yield frame(list(packer.finish()))
 
