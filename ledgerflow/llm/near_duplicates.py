@@ -184,16 +184,20 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     A node is the 64-bit hash of a text (see ``text_node``), the root stands for its class:
     texts linked, directly or through others, by a weighted Jaccard similarity of at least
     ``similarity``. Texts without words, and texts unlike all others, are left out. First
-    each text is checked against the one it meets in most bands as the smallest there, which
-    ties large groups together with one link for each member. Then all texts that still
+    each text is checked against one that leads most of its bands; a band is led by the text
+    that meets most others, such as the original of many edited copies. So large groups are
+    tied together with one link for each member. Then all texts that still
     meet in a band but are in different classes are checked with each other.
     """
     words = docs.select(text_node(text).alias("node"), word_hashes(whole(text)).alias("words"))
     weights = shingle_weights(words, size)
     keys = fix(band_keys(words, weights, size), "near-bands")
     met = keys.dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
-    first = met.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("_z")).where("a < _z").select("band", "a")
-    met = fix(met.join(first, "band"), "near-met")
+    shared = met.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = fix(met.join(shared, "band"), "near-met")
+    central = met.groupBy("node").agg(F.sum("n").alias("company"))
+    first = met.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("a"))
+    met = met.join(first, "band").select("band", "node", "a")
     texts = fix(words.join(met.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-texts")
     best = met.where("a <> node").groupBy("node", "a").count()
     best = best.groupBy("node").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
