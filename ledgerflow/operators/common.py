@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.sinks import materialize, new_run_dir
+
 # Dimension tables (accounts, categories, rules) up to this many rows are broadcast;
 # larger ones are joined by shuffle.
 BROADCAST_ROWS = 200_000
@@ -47,9 +49,13 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     Rows are range-partitioned on the order, numbered within each range, and offset
     by the row counts of the ranges before it. ``order`` must be a total order
     (end it with a unique key) so that ranges split evenly and numbers are stable.
+    Range borders come from a sample and differ between runs of a plan, so the ranged
+    rows are written once, then counted and numbered from there.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, new_run_dir(spark, "positions"))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",

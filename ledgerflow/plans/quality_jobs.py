@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators.rules import valid_rules
-from ledgerflow.sources.sinks import new_run_dir
+from ledgerflow.sources.sinks import new_run_dir, write_csv
 from ledgerflow.sources.tables import Tables
 
 
@@ -46,7 +46,7 @@ def format_report(spark: SparkSession, root: str) -> DataFrame:
     """The ledger as display text; also written as CSV to the run folder."""
     t = Tables(spark, root)
     report = Q.format_report(t.ledger, t.bank_accounts)
-    report.write.option("header", True).csv(f"{new_run_dir(spark, 'format_report')}/report")
+    write_csv(report, f"{new_run_dir(spark, 'format_report')}/report")
     return report
 
 

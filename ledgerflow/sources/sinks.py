@@ -37,6 +37,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/ledgerflow/{job}/{uuid.uuid4().hex}"
 
 
+def write_csv(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write text just as it is: outer spaces stay, quotes are doubled, empty text is an empty field."""
+    writer = df.write.partitionBy(*partitions) if partitions else df.write
+    writer.options(header=True, quote='"', escape='"', emptyValue="", ignoreLeadingWhiteSpace=False,
+                   ignoreTrailingWhiteSpace=False).csv(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -1,21 +1,21 @@
 import os
-import tempfile
+import sys
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA = os.environ["TEST_DATA_DIR"]
-TABLES = ["ledger", "ledger_overrides", "label_edits", "bank_accounts", "category_tree", "category_rules",
-          "import_log", "statement_files", "model_replies"]
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path[:0] = [HERE, os.path.dirname(HERE)]
 
+from datasets import data_dir
 
-def data_dir(scale: str) -> str:
-    return os.path.join(DATA, scale)
+TABLES = ["ledger", "ledger_overrides", "label_edits", "bank_accounts", "category_tree", "category_rules",
+          "import_log", "statement_files", "model_replies"]
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     builder = (
         SparkSession.builder.master("local[8]")
         .appName("ledgerflow-tests")
@@ -23,10 +23,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ledgerflow import schemas
 from ledgerflow.functions.amounts import amount_text
 from ledgerflow.functions.fingerprint import imported_id
