@@ -23,6 +23,8 @@ from ledgerflow.llm.components import components
 
 SLOTS = 1 << 17
 BANDS, ROWS = 32, 6
+#: How far the share of equal draws may lie below the similarity: over four standard deviations.
+SLACK = 0.13
 #: Bits that hold the shingle in a sorted (document, shingle) number; the rest hold the document.
 BITS = 50
 CHUNK_WORDS, CHUNK_TEXTS = 1 << 20, 1 << 13
@@ -130,7 +132,7 @@ def draws(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int,
 
 
 def band_keys(words: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
-    """``(node, bands)``: for each text with words the keys under which near copies meet."""
+    """``(node, bands, marks)`` for each text with words: keys under which near copies meet, a byte of each draw."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,14 +141,17 @@ def band_keys(words: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
                 text, shingle, count = shingle_sets(codes, ends, size)
                 weight = count * weights[(shingle % U(SLOTS)).astype(np.int64)].astype(np.float64)
                 keys = np.broadcast_to(np.arange(BANDS, dtype=U), (stop - start, BANDS))
+                marks = np.empty((stop - start, ROWS, BANDS), np.int8)
                 for row in range(ROWS):
-                    keys = mix(keys * U(0x9E3779B97F4A7C15) + draws(text, shingle, weight, stop - start, row))
+                    drawn = draws(text, shingle, weight, stop - start, row)
+                    keys, marks[:, row] = mix(keys * U(0x9E3779B97F4A7C15) + drawn), (drawn >> U(56)).astype(np.uint8).view(np.int8)
                 full = np.flatnonzero(np.diff(ends, prepend=0) > 0)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys[full].ravel().view(np.int64)), BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[start:stop][full]), lists.cast(pa.list_(pa.int64()))],
-                                                 ["node", "bands"])
+                bytes_ = pa.FixedSizeListArray.from_arrays(pa.array(marks[full].ravel()), BANDS * ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[start:stop][full]), lists.cast(pa.list_(pa.int64())),
+                                                  bytes_.cast(pa.list_(pa.int8()))], ["node", "bands", "marks"])
 
-    return words.mapInArrow(run, "node long, bands array<long>")
+    return words.mapInArrow(run, "node long, bands array<long>, marks array<tinyint>")
 
 
 def similarities(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
@@ -187,7 +192,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     each text is checked against one that leads most of its bands; a band is led by the text
     that meets most others, such as the original of many edited copies. So large groups are
     tied together with one link for each member. Then all texts that still
-    meet in a band but are in different classes are checked with each other.
+    meet in a band but are in different classes, and agree on nearly enough draws, are
+    checked with each other.
     """
     words = docs.select(text_node(text).alias("node"), word_hashes(whole(text)).alias("words"))
     weights = shingle_weights(words, size)
@@ -207,9 +213,12 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
 
     placed = met.select("band", "node").join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("_l"), F.max("root").alias("_h")).where("_l < _h")
-    placed = fix(placed.join(mixed.select("band"), "band", "left_semi"), "near-mixed")
-    other = placed.select("band", F.col("node").alias("b"), F.col("root").alias("b_root"))
+    placed = placed.join(mixed.select("band"), "band", "left_semi")
+    placed = fix(placed.join(keys.dropDuplicates(["node"]).select("node", "marks"), "node"), "near-mixed")
+    other = placed.select("band", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("marks").alias("b_marks"))
+    equal = F.size(F.filter(F.zip_with("marks", "b_marks", lambda x, y: x == y), lambda same: same))
     pairs = placed.withColumnRenamed("node", "a").join(other, "band").where("root < b_root")
+    pairs = pairs.where(equal >= int(BANDS * ROWS * (similarity - SLACK)))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     more = similarities(pairs, texts, weights, size).where(F.col("similarity") >= similarity)
