@@ -63,9 +63,9 @@ def _set(cat):
 def probe_rows(spark):
     # Made-up transactions for rule tests.
     return _ledger(spark, [
-        (1, dt.date(2024, 1, 1), "Amazon.com", None, "-150.00"),
-        (2, dt.date(2024, 1, 2), "Walmart", "weekly 50%_off", "-50.00"),
-        (3, dt.date(2024, 1, 3), "Whole Foods Grocery", "", "-50.00"),
+        (1, dt.date(2024, 1, 1), "Bookbarn.com", None, "-150.00"),
+        (2, dt.date(2024, 1, 2), "Walnutco", "weekly 50%_off", "-50.00"),
+        (3, dt.date(2024, 1, 3), "Hilltop Grocery", "", "-50.00"),
         (4, dt.date(2024, 1, 4), None, None, "3000.00"),
     ])
 
@@ -81,7 +81,7 @@ def _pairs(spark, rows, rules):
 
 def test_contains_and_comparisons(spark, probe_rows):
     rules = [
-        (1, 0, True, "any", [_cond("payee", "contains", "amazon")], _set("Shop")),
+        (1, 0, True, "any", [_cond("payee", "contains", "bookbarn")], _set("Shop")),
         (2, 0, True, "any", [_cond("amount", "<", "-100")], _set("Big")),
         (3, 0, True, "any", [_cond("amount", "equals", "-50")], _set("No")),
         (4, 0, True, "any", [_cond("amount", "equals", "-50.0")], _set("Yes")),
@@ -102,7 +102,7 @@ def test_first_active_rule_wins(spark, probe_rows):
         (1, 10, True, "any", [_cond("payee", "contains", "a")], _set("Low id")),
         (2, 10, True, "any", [_cond("payee", "contains", "a")], _set("High id")),
         (3, 99, False, "any", [_cond("payee", "contains", "a")], _set("Inactive")),
-        (4, 20, True, "any", [_cond("payee", "equals", "walmart")], [{"action_type": "mark_transfer", "value": "25"}]),
+        (4, 20, True, "any", [_cond("payee", "equals", "walnutco")], [{"action_type": "mark_transfer", "value": "25"}]),
     ]
     eff = effective_ledger(probe_rows, spark.createDataFrame([], schemas.OVERRIDES))
     won = {r["id"]: r for r in RU.categorize_uncategorized(eff, _rules(spark, rules)).collect()}
