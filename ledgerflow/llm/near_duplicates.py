@@ -214,10 +214,13 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     placed = met.select("band", "node").join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("_l"), F.max("root").alias("_h")).where("_l < _h")
     placed = placed.join(mixed.select("band"), "band", "left_semi")
-    placed = fix(placed.join(keys.dropDuplicates(["node"]).select("node", "marks"), "node"), "near-mixed")
-    other = placed.select("band", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("marks").alias("b_marks"))
+    placed = fix(placed.join(keys.dropDuplicates(["node"]), "node"), "near-mixed")
+    other = placed.select("band", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("marks").alias("b_marks"),
+                          F.col("bands").alias("b_bands"))
+    meeting = F.filter(F.zip_with("bands", "b_bands", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
     equal = F.size(F.filter(F.zip_with("marks", "b_marks", lambda x, y: x == y), lambda same: same))
     pairs = placed.withColumnRenamed("node", "a").join(other, "band").where("root < b_root")
+    pairs = pairs.where(F.get(meeting, F.lit(0)) == F.col("band"))  # each pair once, in its first common band
     pairs = pairs.where(equal >= int(BANDS * ROWS * (similarity - SLACK)))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
