@@ -1,15 +1,13 @@
 """Prioritized rule categorization.
 
 A rule holds conditions on a transaction's payee, notes or amount text and
-actions that label it. Matching runs as one pass over the ledger: every rule
-condition becomes an *anchor* in a small broadcast table, keyed either by the
-exact lower-cased text it equals or by a three-character piece of the text it
-contains. Each ledger row probes that table with its own texts and pieces, so
-thousands of rules cost one hash lookup per piece rather than one test per rule,
-and the ledger is never shuffled. Conditions that no key can find (numeric
-comparisons, very short substrings) are tested by a broadcast nested-loop join
-against the few anchors of that kind. Each candidate pair is then checked against
-the rule's full condition list.
+actions that label it. A ledger repeats its texts, so rules are matched on the
+distinct payees, notes and amounts, and the hits are joined back to the rows by text.
+Every rule condition becomes an *anchor*: the exact lower-cased text it equals, or a
+three-character piece of the text it contains, is looked up by key; only numeric
+comparisons and very short substrings are tested on every distinct text of their field.
+A rule that needs several conditions is found by its most selective one and then
+checked in full against the rows found.
 """
 
 from __future__ import annotations
@@ -20,9 +18,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import amount_text, read_number
 from ledgerflow.operators.common import small_side
 from ledgerflow.schemas import ACTIONS, CONDITIONS
+from ledgerflow.sources.sinks import materialize, new_run_dir
 
-FIELDS = {"payee": "p", "notes": "n", "amount": "a"}
-OPERATORS = ("contains", "equals", "<", ">")
+FIELDS = ("payee", "notes", "amount")
 GRAM = 3
 
 RULE_COLUMNS = ["id", "name", "priority", "is_active", "match_type", "conditions", "actions"]
@@ -103,15 +101,6 @@ def condition_holds(c: Column) -> Column:
     return F.coalesce(result, F.lit(False))
 
 
-def rule_holds(conditions: Column, match_type: Column) -> Column:
-    """A rule's verdict: ``any`` needs one true condition, other types all; empty never."""
-    nonempty = F.coalesce(F.size(conditions) > 0, F.lit(False))
-    verdict = F.when(match_type == "any", F.exists(conditions, condition_holds)).otherwise(
-        F.forall(conditions, condition_holds)
-    )
-    return nonempty & F.coalesce(verdict, F.lit(False))
-
-
 # Characters from most to least common in payee and notes text; a rarer piece of a
 # pattern finds fewer candidate rows.
 _COMMON = " enisratdhulcgmobwfkzvpüäößjyxq"
@@ -134,122 +123,81 @@ def _rarest_piece(lv: Column) -> Column:
 
 
 def _anchors(rules: DataFrame) -> DataFrame:
-    """One row per condition a rule can be found by, with what a hit must then pass.
+    """One row per condition a rule can be found by.
 
-    For an ``any`` rule every usable condition is an anchor and a hit must pass
-    that condition. Any other rule gets one anchor, its most selective condition,
-    and a hit must pass all of its conditions; a rule with an unusable condition
-    can never match and gets none. ``code`` says which text a row probes with
-    (``e`` exact or ``g`` pieces, then the field) and ``key`` what it must find.
+    ``kind`` says how: ``exact`` and ``piece`` look up ``key``, ``scan`` tests every text.
+    For an ``any`` rule every usable condition is an anchor. Any other rule gets one, its
+    most selective condition, and ``partial`` marks that its other conditions must hold
+    too; a rule with an unusable condition can never match and gets none.
     """
-    flat = rules.select(
-        F.col("id").alias("rule_id"), "match_type", "conditions",
-        F.posexplode("conditions").alias("pos", "c"),
-    )
-    field, op, value = F.col("c.field"), F.col("c.operator"), F.col("c.value")
-    lv = F.lower(value)
-    usable_field = field.isin(*FIELDS)
+    c = rules.select(F.col("id").alias("rule_id"), "match_type", F.size("conditions").alias("_size"),
+                     F.posexplode("conditions").alias("pos", "c"))
+    op, value, lowered = F.col("c.operator"), F.col("c.value"), F.lower("c.value")
     kind = (
-        F.when(~usable_field | value.isNull(), F.lit("never"))
-        .when(op == "equals", F.lit("eq"))
-        .when((op == "contains") & (F.length(lv) >= GRAM), F.lit("gram"))
-        .when(op == "contains", F.lit("scan"))
+        F.when(~F.col("c.field").isin(*FIELDS) | value.isNull(), F.lit(None))
+        .when(op == "equals", F.lit("exact"))
+        .when(op == "contains", F.when(F.length(lowered) >= GRAM, F.lit("piece")).otherwise(F.lit("scan")))
         .when(op.isin("<", ">") & read_number(value).isNotNull(), F.lit("scan"))
-        .otherwise(F.lit("never"))
-    )
-    field_code = F.element_at(F.map_from_arrays(F.array(*[F.lit(k) for k in FIELDS]),
-                                                F.array(*[F.lit(v) for v in FIELDS.values()])), field)
-    code = F.when(kind == "eq", F.concat(F.lit("e"), field_code)).when(kind == "gram", F.concat(F.lit("g"), field_code))
-    key = F.when(kind == "eq", lv).when(kind == "gram", _rarest_piece(lv))
-    # Lower rank = more selective anchor: exact text, then longer substrings, then scans.
-    rank = (
-        F.when(kind == "eq", F.lit(0))
-        .when(kind == "gram", F.lit(1000) - F.length(lv))
-        .when(kind == "scan", F.lit(100000))
-        .otherwise(F.lit(1000000))
     )
-    flat = flat.select("rule_id", "match_type", "conditions", "pos", "c", field.alias("field"),
-                       kind.alias("kind"), code.alias("code"), key.alias("key"), rank.alias("rank"))
-    is_any = F.col("match_type") == "any"
-    any_anchors = flat.where(is_any & (F.col("kind") != "never")).select(
-        "rule_id", "kind", "field", "code", "key", "c", F.array("c").alias("check"), F.lit("any").alias("mode")
+    # Lower rank = more selective: exact text, then longer substrings, then scans.
+    rank = F.when(F.col("kind") == "exact", 0).when(F.col("kind") == "piece", 100_000 - F.length("value")).otherwise(200_000)
+    flat = c.select(
+        "rule_id", "match_type", "_size", "pos", F.col("c.field").alias("field"), op.alias("operator"), kind.alias("kind"),
+        lowered.alias("value"), read_number(value).alias("number"),
     )
-    best = Window.partitionBy("rule_id").orderBy("rank", "pos")
-    all_flat = flat.where(~is_any).withColumns(
-        {
-            "_first": F.row_number().over(best),
-            "_blocked": F.max(F.col("kind") == "never").over(Window.partitionBy("rule_id")),
-        }
-    )
-    all_anchors = all_flat.where((F.col("_first") == 1) & ~F.col("_blocked")).select(
-        "rule_id", "kind", "field", "code", "key", "c", F.col("conditions").alias("check"), F.lit("all").alias("mode")
-    )
-    return any_anchors.unionByName(all_anchors)
+    is_any, rule = F.col("match_type") == "any", Window.partitionBy("rule_id")
+    chosen = flat.withColumns({
+        "_first": F.row_number().over(rule.orderBy(rank, "pos")) == 1,
+        "_blocked": F.max(F.col("kind").isNull()).over(rule),
+    }).where(F.col("kind").isNotNull() & (is_any | F.col("_first") & ~F.col("_blocked")))
+    key = F.when(F.col("kind") == "exact", F.col("value")).when(F.col("kind") == "piece", _rarest_piece(F.col("value")))
+    return chosen.select("rule_id", "field", "kind", key.alias("key"), "operator", "value", "number",
+                         (~is_any & (F.col("_size") > 1)).alias("partial"))
 
 
 # Every overlapping three-character piece of a text, in one regular-expression pass.
 _PIECES = "(?s)(?=(.{%d}))" % GRAM
 
 
-def _probes(texts: DataFrame, codes: set[str]) -> DataFrame:
-    """One row per (row, code, key) a row can hit: its exact texts and its distinct pieces."""
-    pairs = []
-    for field, fc in FIELDS.items():
-        for kind in ("e", "g"):
-            if kind + fc in codes:
-                pairs.append(F.struct(F.lit(kind + fc).alias("code"), F.col(f"_t_{field}").alias("_text")))
-    inlined = texts.select("id", "_t_payee", "_t_notes", "_t_amount", F.inline(F.array(*pairs)))
-    keys = F.when(F.col("code").startswith("e"), F.array(F.col("_text"))).otherwise(
-        F.array_distinct(F.regexp_extract_all(F.col("_text"), F.lit(_PIECES), 1))
+def _text_hits(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The anchors that hold for each of the distinct ``(field, text)`` rows."""
+    def of(kind: str) -> DataFrame:
+        return anchors.where(F.col("kind") == kind)
+
+    found = ["field", "text", "rule_id", "partial"]
+    exact = texts.withColumn("key", F.col("text")).join(of("exact"), ["field", "key"])
+    pieces = F.array_distinct(F.regexp_extract_all("text", F.lit(_PIECES), 1))
+    searched = texts.join(of("piece").select("field").distinct(), "field", "left_semi")
+    piece = searched.withColumn("key", F.explode(pieces)).join(of("piece"), ["field", "key"])
+    scanned = texts.withColumn("_number", read_number(F.col("text"))).join(of("scan"), "field")
+    holds = (
+        F.when(F.col("operator") == "<", F.col("_number") < F.col("number"))
+        .when(F.col("operator") == ">", F.col("_number") > F.col("number"))
+        .otherwise(F.contains("text", "value"))
+    )
+    return (
+        exact.select(found)
+        .unionByName(piece.where(F.contains("text", "value")).select(found))
+        .unionByName(scanned.where(holds).select(found))
     )
-    return inlined.select("id", "_t_payee", "_t_notes", "_t_amount", "code", "_text", F.explode(keys).alias("key"))
 
 
 def match_pairs(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (row ``id``, ``rule_id``) pair where the rule's conditions hold for the row.
 
     ``rows`` needs ``id, payee, notes, amount``; ``rules`` is in normal form. Priority
-    and activity play no part here. A hit on an exact-text anchor of an ``any`` rule
-    is a match as it stands, a hit on a piece needs its substring confirmed, and a
-    hit for any other rule must pass all of the rule's conditions.
-    """
-    anchors = _anchors(rules).cache()
-    codes = {r["code"] for r in anchors.where(F.col("code").isNotNull()).select("code").distinct().collect()}
-    has_scan = anchors.where(F.col("kind") == "scan").limit(1).count() > 0
-    texts = with_match_texts(rows.select("id", "payee", "notes", "amount"))
-    out = []
-    if codes:
-        keyed = small_side(anchors.where(F.col("code").isNotNull()).select("code", "key", "rule_id", "mode", "c", "check"))
-        hits = _probes(texts, codes).join(keyed, ["code", "key"])
-        single = F.when(F.col("code").startswith("e"), F.lit(True)).otherwise(
-            F.contains(F.col("_text"), F.lower(F.col("c.value")))
-        )
-        confirmed = hits.where(single)
-        passes = (F.col("mode") == "any") | F.forall(F.col("check"), condition_holds)
-        out.append(confirmed.where(passes).select("id", "rule_id"))
-    if has_scan:
-        scans = small_side(anchors.where(F.col("kind") == "scan").select("rule_id", "mode", "c", "check"))
-        passes = F.when(F.col("mode") == "any", condition_holds(F.col("c"))).otherwise(
-            F.forall(F.col("check"), condition_holds)
-        )
-        out.append(texts.join(scans, passes).select("id", "rule_id"))
-    if not out:
-        return rows.sparkSession.createDataFrame([], "id bigint, rule_id bigint")
-    pairs = out[0]
-    for more in out[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
-
-
-def match_pairs_by_expression(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The same pairs as :func:`match_pairs`, testing every rule on every row.
-
-    Suits a handful of rules; it also serves as the plain statement of what a
-    match is.
+    and activity play no part here. The anchors are written once, so Spark knows their
+    size and broadcasts them only while they are small.
     """
-    r = F.broadcast(rules.select(F.col("id").alias("rule_id"), "conditions", "match_type"))
-    texts = with_match_texts(rows.select("id", "payee", "notes", "amount"))
-    return texts.join(r, rule_holds(F.col("conditions"), F.col("match_type"))).select("id", "rule_id")
+    anchors = materialize(_anchors(rules), new_run_dir(rows.sparkSession, "rule-anchors"))
+    whole = with_match_texts(rows.select("id", "payee", "notes", "amount"))
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_t_{f}").alias("text")) for f in FIELDS])
+    texts = whole.select("id", F.inline(fields))
+    hits = _text_hits(texts.select("field", "text").distinct(), anchors)
+    found = texts.join(hits, ["field", "text"]).select("id", "rule_id", "partial").distinct()
+    checks = rules.select(F.col("id").alias("rule_id"), "conditions")
+    full = found.where("partial").join(checks, "rule_id").join(whole, "id").where(F.forall("conditions", condition_holds))
+    return found.where(~F.col("partial")).select("id", "rule_id").unionByName(full.select("id", "rule_id"))
 
 
 # ---------------------------------------------------------------- categorize
@@ -341,6 +289,7 @@ def recategorize_all(ledger: DataFrame, overrides: DataFrame, rules: DataFrame)
         "transfer_account_id",
     )
     won = categorize_uncategorized(effective_ledger(ledger, cleared), rules)
+    won = materialize(won, new_run_dir(ledger.sparkSession, "rule-winners"))  # read three times from here on
     relabeled = upsert_rule_labels(cleared, won)
     manual = overrides.where((F.col("category_source") == "manual") & F.col("category").isNotNull())
     rule_set = won.where("sets_category").select("id")

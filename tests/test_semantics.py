@@ -16,6 +16,7 @@ from ledgerflow.operators import rules as RU
 from ledgerflow.operators.overlay import effective_ledger
 from ledgerflow.sources import statements as S
 from ledgerflow.sources.tables import Tables
+from plain_rules import match_pairs_by_expression
 
 
 def D(x):
@@ -74,7 +75,7 @@ def _pairs(spark, rows, rules):
     eff = effective_ledger(rows, spark.createDataFrame([], schemas.OVERRIDES))
     norm = RU.valid_rules(_rules(spark, rules))
     a = sorted(tuple(r) for r in RU.match_pairs(eff, norm).collect())
-    b = sorted(tuple(r) for r in RU.match_pairs_by_expression(eff, norm).collect())
+    b = sorted(tuple(r) for r in match_pairs_by_expression(eff, norm).collect())
     assert a == b
     return a
 
@@ -116,7 +117,7 @@ def test_rule_plans_agree_on_stored_tables(spark):
     eff = effective_ledger(t.ledger, t.ledger_overrides)
     rules = RU.valid_rules(t.category_rules)
     a = sorted(tuple(r) for r in RU.match_pairs(eff, rules).collect())
-    b = sorted(tuple(r) for r in RU.match_pairs_by_expression(eff, rules).collect())
+    b = sorted(tuple(r) for r in match_pairs_by_expression(eff, rules).collect())
     assert a == b and a
 
 
