@@ -186,8 +186,9 @@ def match_pairs(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (row ``id``, ``rule_id``) pair where the rule's conditions hold for the row.
 
     ``rows`` needs ``id, payee, notes, amount``; ``rules`` is in normal form. Priority
-    and activity play no part here. The anchors are written once, so Spark knows their
-    size and broadcasts them only while they are small.
+    and activity play no part here, nor do overrides: they leave the texts alone. The
+    anchors are written once, so Spark knows their size and broadcasts them only while
+    they are small.
     """
     anchors = materialize(_anchors(rules), new_run_dir(rows.sparkSession, "rule-anchors"))
     whole = with_match_texts(rows.select("id", "payee", "notes", "amount"))
@@ -195,6 +196,7 @@ def match_pairs(rows: DataFrame, rules: DataFrame) -> DataFrame:
     texts = whole.select("id", F.inline(fields))
     hits = _text_hits(texts.select("field", "text").distinct(), anchors)
     found = texts.join(hits, ["field", "text"]).select("id", "rule_id", "partial").distinct()
+    found = materialize(found, new_run_dir(rows.sparkSession, "rule-hits"))  # read twice from here on
     checks = rules.select(F.col("id").alias("rule_id"), "conditions")
     full = found.where("partial").join(checks, "rule_id").join(whole, "id").where(F.forall("conditions", condition_holds))
     return found.where(~F.col("partial")).select("id", "rule_id").unionByName(full.select("id", "rule_id"))
@@ -214,7 +216,8 @@ def winners(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     blocks lower rules.
     """
     active = rules.where("is_active")
-    pairs = match_pairs(candidates, active)
+    rows = materialize(candidates.select("id", "payee", "notes", "amount"), new_run_dir(rules.sparkSession, "rule-candidates"))
+    pairs = match_pairs(rows, active)
     ranks = small_side(active.select(F.col("id").alias("rule_id"), "priority", "actions"))
     ranked = pairs.join(ranks, "rule_id")
     best = ranked.groupBy("id").agg(
@@ -302,10 +305,10 @@ def recategorize_all(ledger: DataFrame, overrides: DataFrame, rules: DataFrame)
 
 # ---------------------------------------------------------------- rule reports
 
-def rule_match_counts(effective: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_match_counts(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows each valid rule matches, ignoring priority, activity and current labels."""
     valid = valid_rules(rules)
-    counts = match_pairs(effective, valid).groupBy("rule_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = match_pairs(ledger, valid).groupBy("rule_id").agg(F.count(F.lit(1)).alias("_n"))
     return valid.select(F.col("id").alias("rule_id")).join(counts, "rule_id", "left").select(
         "rule_id", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("match_count")
     )
@@ -351,7 +354,7 @@ def conditions_text(conditions: Column) -> Column:
     )
 
 
-def rule_coverage(categories: DataFrame, rules: DataFrame, effective: DataFrame) -> DataFrame:
+def rule_coverage(categories: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per category: its rule, the rule's conditions as text and how many rows they match.
 
     A category's rule is the last, by priority descending then id, of the valid
@@ -367,7 +370,7 @@ def rule_coverage(categories: DataFrame, rules: DataFrame, effective: DataFrame)
     ).select(F.col("_target").alias("name"), "r.*")
     as_any = chosen.select("id", "name", "priority", F.lit(True).alias("is_active"), F.lit("any").alias("match_type"),
                            "conditions", F.array().cast(ACTIONS).alias("actions"))
-    counts = match_pairs(effective, as_any).groupBy("rule_id").agg(F.count(F.lit(1)).alias("match_count"))
+    counts = match_pairs(ledger, as_any).groupBy("rule_id").agg(F.count(F.lit(1)).alias("match_count"))
     paths = with_category_path(categories.select(F.col("name").alias("category")).distinct(), categories)
     cats = categories.select(F.col("id").alias("category_id"), "name")
     out = (
