@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -122,31 +123,32 @@ class WordCodec:
         return True
 
     def _piece(self, piece: str) -> bytes:
-        coded = piece.encode("utf-8", "replace").decode("latin-1")
+        coded = piece if piece.isascii() else piece.encode("utf-8", "replace").decode("latin-1")
         coded = coded[:-1] + chr(ord(coded[-1]) + 256)
-        fits, last, back = self._fits, [-1] * len(coded), [-1] * len(coded)
+        fits, last, back, done = self._fits, [-1] * len(coded), [-1] * len(coded), -1
         for end, (token, size) in self._ends.iter(coded):
-            if last[end] < 0:
+            if end != done:
                 start = end - size
-                if start < 0 or last[start] >= 0 and fits[last[start] << 16 | token]:
-                    last[end], back[end] = token, start
+                if start < 0 or (before := last[start]) >= 0 and fits[before << 16 | token]:
+                    last[end], back[end], done = token, start, end
         ids, at = [], len(coded) - 1
         while at >= 0:
             ids.append(last[at])
             at = back[at]
-        return np.array(ids[::-1], "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *reversed(ids))
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = []
-        for part in self._special.split(chunk) if any(s in chunk for s in self.special) else [chunk]:
-            if part in self.special:
-                ids.append(np.array([self.special[part]], "<u4").tobytes())
-                continue
-            if not part.isascii():
-                # Character by character: no special form for a sigma at a word's end.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            ids += map(self._known.__getitem__, self._pieces(part.lower()))
-        return b"".join(ids)
+        if not (self._special and self._special.search(chunk)):
+            return self._plain(chunk)
+        parts = self._special.split(chunk)
+        return b"".join(pack("<I", self.special[x]) if x in self.special else self._plain(x) for x in parts)
+
+    def _plain(self, part: str) -> bytes:
+        if not part.isascii():
+            # Character by character: no special form for a sigma at a word's end.
+            part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+        known = self._known
+        return b"".join([known[piece] for piece in self._pieces(part.lower())])
 
     def encode_bytes(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers.
