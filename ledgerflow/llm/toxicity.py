@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bpe import Memory
 from ledgerflow.llm.common import fix, held_out, read_corpus, whole
 
 #: Letters of other scripts that look like a Latin letter, and that letter.
@@ -32,6 +34,8 @@ LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһӏνοαρτυικ", "aeopc
 SUBSTITUTES = str.maketrans("013457@$", "oieastas")
 SPACES = str.maketrans({ch: " " for ch in string.punctuation + string.whitespace + "\x00«»“”„‘’…–—·¡¿"})
 STEM_LENGTHS = range(4, 9)
+#: Words that a worker remembers its findings for while it learns.
+REMEMBERED = 200_000
 
 
 def fold(text: str) -> str:
@@ -45,7 +49,8 @@ def fold(text: str) -> str:
     if not text.isascii():
         text = text.translate(LOOK_ALIKES)
     if any(ch in text for ch in "013457@$"):
-        text = " ".join(w.translate(SUBSTITUTES) if any(map(str.isalpha, w)) else w for w in text.split())
+        text = " ".join([w if w.isalpha() or not any(map(str.isalpha, w)) else w.translate(SUBSTITUTES)
+                         for w in text.split()])
     return f" {' '.join(text.translate(SPACES).split())} "
 
 
@@ -96,13 +101,9 @@ def density(total: float, words: int) -> float:
     return math.log1p(100 * total / (words + 100))
 
 
-def _terms(words: list[str]) -> Iterator[tuple[str, str]]:
-    """Every possible entry that a text has, with the word before it."""
-    for before, word in zip(["", *words], words):
-        yield word + " ", before
-        for size in STEM_LENGTHS:
-            if len(word) >= size:
-                yield word[:size], before
+def _terms(word: str) -> list[str]:
+    """Every possible entry that matches a word."""
+    return [word + " ", *(word[:size] for size in STEM_LENGTHS if len(word) >= size)]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> tuple[float, float]:
@@ -128,11 +129,14 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
     """
     known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
     known = known.select(F.xxhash64(text).alias("_h"), F.col(text).alias("text"), F.col(label).alias("toxic"))
-    rows = fix(known.orderBy("_h").limit(max_documents).dropDuplicates(["_h"]).repartition(16, "_h"), "toxicity-sample")
+    rows = known.orderBy("_h").limit(max_documents).dropDuplicates(["_h"]).repartition(16, "_h")
+    folded = F.pandas_udf(lambda texts: texts.map(fold), "string")
+    rows = fix(rows.select(folded("text").alias("folded"), "toxic"), "toxicity-sample")
 
     def toxic_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {(t, b) for x in batch["text"] for t, b in set(_terms(fold(x).split()))}
+            texts = [x.split() for x in batch["folded"]]
+            found = {(t, b) for words in texts for b, w in set(zip(["", *words], words)) for t in _terms(w)}
             yield pd.DataFrame(list(found), columns=["term", "before"])
 
     support = rows.where("toxic = 1").mapInPandas(toxic_terms, "term string, before string")
@@ -140,14 +144,15 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
     terms = {r.term for r in support.select("term").toLocalIterator()}
 
     def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter()
+        counts, known_terms = Counter(), Memory(lambda word: [t for t in _terms(word) if t in terms], REMEMBERED)
         for batch in batches:
-            for value, toxic in zip(batch["text"], batch["toxic"]):
-                counts.update((t, toxic) for t in {t for t, _ in _terms(fold(value).split())} & terms)
+            for value, toxic in zip(batch["folded"], batch["toxic"]):
+                found = set(chain.from_iterable(map(known_terms.__getitem__, set(value.split()))))
+                counts.update((t, toxic) for t in found)
                 counts["", toxic] += 1
         yield pd.DataFrame([(t, k, n) for (t, k), n in counts.items()], columns=["term", "toxic", "n"])
 
-    counts = rows.select("text", "toxic").mapInPandas(count_terms, "term string, toxic int, n long")
+    counts = rows.mapInPandas(count_terms, "term string, toxic int, n long")
     counted = {(r.term, r.toxic): r.n for r in counts.groupBy("term", "toxic").agg(F.sum("n").alias("n")).collect()}
     toxic, harmless = counted.get(("", 1), 0), counted.get(("", 0), 0)
     entries = {}
@@ -159,16 +164,17 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
     plain = Lexicon(entries)
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        listed = Memory(lambda word: plain.weigh(f" {word} ")[0] > 0, REMEMBERED)
         for batch in batches:
-            for value, toxic in zip(batch["text"], batch["toxic"]):
-                words = fold(value).split()
-                hits = [k for k, w in enumerate(words) if plain.weigh(f" {w} ")[0] > 0]
+            for value, toxic in zip(batch["folded"], batch["toxic"]):
+                words = value.split()
+                hits = [k for k, w in enumerate(words) if listed[w]]
                 pairs = {" ".join(words[k:k + 2]) for h in hits for k in (h - 1, h) if 0 <= k < len(words) - 1}
-                total, length = plain.weigh(f" {' '.join(words)} ")
+                total, length = plain.weigh(value)
                 yield pd.DataFrame([(p, toxic, 0.0) for p in pairs] + [(None, toxic, density(total, length))],
                                    columns=["phrase", "toxic", "x"])
 
-    seen = fix(rows.select("text", "toxic").mapInPandas(neighbours, "phrase string, toxic int, x double"), "toxicity-fit")
+    seen = fix(rows.mapInPandas(neighbours, "phrase string, toxic int, x double"), "toxicity-fit")
     phrases = seen.where("phrase is not null").groupBy("phrase").agg(F.max("toxic").alias("toxic"), F.count("*").alias("n"))
     exceptions = sorted(r.phrase for r in phrases.where("toxic = 0 and n >= 3").collect())
     points = seen.where("phrase is null").select("x", "toxic").toPandas()
