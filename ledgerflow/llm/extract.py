@@ -4,8 +4,10 @@ All text of a page is grouped by its tag path, the chain of elements from the ro
 to it. Article paragraphs share a path with much text and punctuation; menus and notices
 have paths with many short, linked pieces. Each path gets the text length and the
 punctuation of its blocks, both taken by the number of blocks and smoothed over the paths
-that lie in the same element (so that a heading follows its paragraphs). The fused score
-decides whole paths, so no short paragraph of an article gets lost.
+that lie in the same element (so that a heading follows its paragraphs). The best path
+tells which element holds the content. Everything in that element belongs to the article,
+however short: list items, table cells and a nested headline take the score of the element
+around them. Elsewhere the fused score decides whole paths.
 """
 
 from __future__ import annotations
@@ -44,17 +46,21 @@ def _opens_aside(name: str, attributes: str, path: tuple[str, ...]) -> bool:
     return any(ASIDE_NAMES.search(x.replace("_", " ")) for x in NAMES.findall(attributes)) and name not in ("body", "html")
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Text blocks in page order outside of menus and the like: tag path, text, characters in links."""
-    out: list[tuple[tuple[str, ...], str, int]] = []
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
+    """Text blocks in page order outside of menus and the like.
+
+    Each has its tag path, text, characters in links, and the numbers of the elements on its path.
+    """
+    out: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]] = []
     path: list[str] = []
+    numbers: list[int] = []
     hidden, parts, linked, in_link, at = 0, [], 0, False, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text and not hidden:
-            out.append((tuple(path), text, linked))
+            out.append((tuple(path), text, linked, tuple(numbers)))
         parts.clear()
         linked = 0
 
@@ -76,25 +82,43 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             if name in path or f"-{name}" in path:
                 while path:
                     last = path.pop()
+                    numbers.pop()
                     hidden -= last[0] == "-"
                     if last.lstrip("-") == name:
                         break
         elif name not in EMPTY and not tag[4].endswith("/"):
             if path and path[-1] == name and name in ("p", "li", "dt", "dd", "td", "tr", "option"):
                 path.pop()  # its end tag may be left out
+                numbers.pop()
             aside = _opens_aside(name, tag[4], tuple(path))
             hidden += aside
             path.append("-" * aside + name)
+            numbers.append(at)
     parts.append(html[at:])
     close()
     return out
 
 
+def _containers(best: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> set[int]:
+    """The elements that hold the blocks of the best path: their articles, or else the innermost they share."""
+    for name in ("article", "main"):
+        if name in best[0][0]:
+            at = best[0][0].index(name)
+            return {numbers[at] for _, numbers in best}
+    around = [numbers[:-1] for _, numbers in best]
+    shared = [one[0] for one in zip(*around) if len(set(one)) == 1]
+    return set(shared[-1:])
+
+
 def main_text(html: str, share: float = 0.1) -> str:
-    """The article of a page, one block a line; paths under ``share`` of the best score are left out."""
+    """The article of a page, one block a line.
+
+    All blocks of the content element stay; where it is no ``article`` or ``main``, only those
+    that are not mostly links. Of other paths those under ``share`` of the best score are left out.
+    """
     found = blocks(html)
     size: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, text, linked in found:
+    for path, text, linked, _ in found:
         for key in (path, path[:-1] + ("*",)):  # the path, and all paths in the same element
             for k, value in enumerate((1, len(text), len(PUNCTUATION(text)), linked)):
                 size[key][k] += value
@@ -103,9 +127,19 @@ def main_text(html: str, share: float = 0.1) -> str:
         n, length, marks, linked = size[key]
         return length / n * (1 + marks / n) * max(0.0, 1 - linked / length)
 
-    scores = {path: (score(path) + score(path[:-1] + ("*",))) / 2 for path, _, _ in found}
-    least = share * max(scores.values(), default=0)
-    return "\n".join(text for path, text, _ in found if scores[path] >= least and scores[path] > 0)
+    scores = {path: (score(path) + score(path[:-1] + ("*",))) / 2 for path in {x[0] for x in found}}
+    top = max(scores.values(), default=0)
+    if top <= 0:
+        return ""
+    first = next(path for path, *_ in found if scores[path] == top)
+    held = _containers([(path, numbers) for path, _, _, numbers in found if path == first])
+    named = "article" in first or "main" in first
+
+    def stays(path: tuple[str, ...], numbers: tuple[int, ...]) -> bool:
+        inside = not held.isdisjoint(numbers) and (named or 2 * size[path][3] <= size[path][1])
+        return inside or scores[path] >= share * top
+
+    return "\n".join(text for path, text, _, numbers in found if stays(path, numbers))
 
 
 def extract(html: str | Column) -> Column:

@@ -134,6 +134,18 @@ def test_main_text_leaves_menus_out():
     assert extract.main_text("") == ""
 
 
+def test_main_text_keeps_short_blocks_of_the_article():
+    long = "A long paragraph, with marks, and more of them. " * 9
+    parts = ["<header><h1>Head</h1></header>", f"<p>{long}</p><p>{long}</p>", "<ul><li>One boat</li><li><a href=x>Two</a> boats</li></ul>",
+             "<table><tr><td>7</td><td>grey</td></tr></table>"]
+    short = ["One boat", "Two boats", "7", "grey"]
+    menu = "<div><ul><li><a href=x>Home</a></li></ul></div>"
+    page = f"<body>{menu}<article>{''.join(parts)}</article><div>All rights reserved</div></body>"
+    assert extract.main_text(page).split("\n") == ["Head", long.strip(), long.strip(), *short]
+    page = f"<body>{menu}<div><div>{''.join(parts[1:])}</div></div><div>All rights reserved</div></body>"
+    assert extract.main_text(page).split("\n") == [long.strip(), long.strip(), *short]
+
+
 def test_gumbel_top_draws_the_share(spark):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") / 1000).alias("w"))
     top = importance.gumbel_top(rows, "w", 0.25, ["doc_id"]).where("selected").agg(F.count("*"), F.min("w")).first()
