@@ -8,6 +8,9 @@ that lie in the same element (so that a heading follows its paragraphs). The bes
 tells which element holds the content. Everything in that element belongs to the article,
 however short: list items, table cells and a nested headline take the score of the element
 around them. Elsewhere the fused score decides whole paths.
+
+Elements whose names say that they hold comments, notices and the like are left out, unless
+the content itself turns out to be in them.
 """
 
 from __future__ import annotations
@@ -29,27 +32,33 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track br wbr".split())
-#: Elements that never hold the article, and words in class, id or role that say the same.
-ASIDE = frozenset("nav header footer aside form menu dialog button select head figcaption".split())
+#: Elements that never hold the article, and names in class, id or role that suggest the same.
+#: A name counts if it has no other words: "cookie-notice" does, "no-sidebar" and "section-header" don't.
+ASIDE = frozenset("nav header footer aside form menu dialog button select head".split())
 ASIDE_NAMES = re.compile(
-    r"\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|footer|side-?bar|cookies?\w*|"
-    r"consent|notices?|newsletter|subscribe|comments?|respond|replies|disqus\w*|related|share|social|login|popup|modal)\b",
+    r"(?:(?:^|[-_])(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu[a-z]*|breadcrumbs?|header|footer|side-?bar|cookie[a-z]*|"
+    r"consent|notices?|newsletter|subscribe|comments?|respond|replies|disqus[a-z]*|related|share|social|login|popup|modal)(?=[-_]|$))+",
     re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、]").findall
 
 
-def _opens_aside(name: str, attributes: str, path: tuple[str, ...]) -> bool:
+def _mark(name: str, attributes: str, path: tuple[str, ...]) -> str:
+    """The mark "-" for an element that never holds the article, "~" for one whose names suggest so, else nothing."""
     if name in ASIDE:
         # A header inside an article holds its heading.
-        return not (name == "header" and ("article" in path or "main" in path))
-    return any(ASIDE_NAMES.search(x.replace("_", " ")) for x in NAMES.findall(attributes)) and name not in ("body", "html")
+        return "" if name == "header" and ("article" in path or "main" in path) else "-"
+    if name in ("html", "body", "article", "main"):
+        return ""
+    names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).split()
+    return "~" if any(map(ASIDE_NAMES.fullmatch, names)) else ""
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
     """Text blocks in page order outside of menus and the like.
 
     Each has its tag path, text, characters in links, and the numbers of the elements on its path.
+    Elements that only their names make suspicious start with "~" in the path.
     """
     out: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]] = []
     path: list[str] = []
@@ -79,20 +88,20 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]
             continue
         close()
         if tag[2]:
-            if name in path or f"-{name}" in path:
+            if name in path or f"-{name}" in path or f"~{name}" in path:
                 while path:
                     last = path.pop()
                     numbers.pop()
                     hidden -= last[0] == "-"
-                    if last.lstrip("-") == name:
+                    if last.lstrip("-~") == name:
                         break
         elif name not in EMPTY and not tag[4].endswith("/"):
             if path and path[-1] == name and name in ("p", "li", "dt", "dd", "td", "tr", "option"):
                 path.pop()  # its end tag may be left out
                 numbers.pop()
-            aside = _opens_aside(name, tag[4], tuple(path))
-            hidden += aside
-            path.append("-" * aside + name)
+            mark = _mark(name, tag[4], tuple(path))
+            hidden += mark == "-"
+            path.append(mark + name)
             numbers.append(at)
     parts.append(html[at:])
     close()
@@ -110,13 +119,12 @@ def _containers(best: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> set[int]
     return set(shared[-1:])
 
 
-def main_text(html: str, share: float = 0.1) -> str:
-    """The article of a page, one block a line.
+def _suspicious(path: tuple[str, ...]) -> bool:
+    return any(name[0] == "~" for name in path)
 
-    All blocks of the content element stay; where it is no ``article`` or ``main``, only those
-    that are not mostly links. Of other paths those under ``share`` of the best score are left out.
-    """
-    found = blocks(html)
+
+def _path_scores(found: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]) -> tuple[dict, dict]:
+    """The fused score of each tag path, and its sums: blocks, characters, punctuation, characters in links."""
     size: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, linked, _ in found:
         for key in (path, path[:-1] + ("*",)):  # the path, and all paths in the same element
@@ -127,7 +135,39 @@ def main_text(html: str, share: float = 0.1) -> str:
         n, length, marks, linked = size[key]
         return length / n * (1 + marks / n) * max(0.0, 1 - linked / length)
 
-    scores = {path: (score(path) + score(path[:-1] + ("*",))) / 2 for path in {x[0] for x in found}}
+    return {path: (score(path) + score(path[:-1] + ("*",))) / 2 for path in {x[0] for x in found}}, size
+
+
+def _without_asides(found: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]) -> list:
+    """The blocks outside of elements with suspicious names.
+
+    If no ``article`` or ``main`` is left outside of them, the one with most text of the best path
+    stays too, provided that it has most of the page's text: long comments don't take the place
+    of a short article.
+    """
+    plain = [x for x in found if not _suspicious(x[0])]
+    if len(plain) == len(found) or any("article" in x[0] or "main" in x[0] for x in plain):
+        return plain
+    scores, _ = _path_scores(found)
+    best = max(scores, key=scores.get)
+    held: dict[tuple[int, ...], int] = defaultdict(int)
+    for path, text, _, numbers in found:
+        if path == best:
+            held[tuple(n for name, n in zip(path, numbers) if name[0] == "~")] += len(text)
+    opened = max(held, key=held.get)
+    shown = [x for x in found if all(name[0] != "~" or n in opened for name, n in zip(x[0], x[3]))]
+    size = [sum(len(text) - linked for _, text, linked, _ in part) for part in (plain, shown)]
+    return shown if size[1] > 2 * size[0] else plain
+
+
+def main_text(html: str, share: float = 0.1) -> str:
+    """The article of a page, one block a line.
+
+    All blocks of the content element stay; where it is no ``article`` or ``main``, only those
+    that are not mostly links. Of other paths those under ``share`` of the best score are left out.
+    """
+    found = _without_asides(blocks(html))
+    scores, size = _path_scores(found)
     top = max(scores.values(), default=0)
     if top <= 0:
         return ""

@@ -146,6 +146,16 @@ def test_main_text_keeps_short_blocks_of_the_article():
     assert extract.main_text(page).split("\n") == [long.strip(), long.strip(), *short]
 
 
+def test_names_alone_do_not_hide_the_article():
+    inner = "<h2 class='section-header'>Head</h2><p>A long text, with marks. And more.</p><figure><figcaption>A boat</figcaption></figure>"
+    want = "Head\nA long text, with marks. And more.\nA boat"
+    notice = "<div class='cookie-notice'><p>We use biscuits, of course.</p></div>"
+    for around in ("article class='post comments-open'", "div class='site no-sidebar'", "article class=related", "div id=banner",
+                   "main role=menu"):
+        assert extract.main_text(f"<body>{notice}<{around}>{inner}</{around.split()[0]}></body>") == want
+    assert extract.main_text(f"<body><div class=modal><article>{inner}</article></div></body>") == want
+
+
 def test_gumbel_top_draws_the_share(spark):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") / 1000).alias("w"))
     top = importance.gumbel_top(rows, "w", 0.25, ["doc_id"]).where("selected").agg(F.count("*"), F.min("w")).first()
