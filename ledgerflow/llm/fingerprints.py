@@ -1,10 +1,11 @@
 """Text fingerprints by consistent weighted sampling, in column functions only.
 
-The terms of a text are its pairs of neighbouring words, weighted by their number. The
-terms are dealt to bins by hash, and each bin keeps one consistent weighted sample, drawn
-with Gamma-distributed numbers that depend on the term alone. Two texts keep the same
-sample in a bin with a probability equal to their generalised Jaccard similarity
-(sum of smaller weights over sum of larger weights), so the share of equal bins estimates it.
+The terms of a text are its pairs of neighbouring words, weighted by their number. Every
+occurrence of a term (its first, second and so on) is dealt to a bin by hash, and each bin
+keeps the occurrence with the least hash. Two texts keep the same one in a bin with a
+probability equal to their generalised Jaccard similarity (sum of smaller weights over sum
+of larger weights), so the share of equal bins estimates it, also where few terms make up
+most of a text.
 """
 
 from __future__ import annotations
@@ -19,26 +20,6 @@ BINS = 128
 NEIGHBOURS = 256
 
 
-def _uniform(bits: Column, shift: int) -> Column:
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0x1FFFFF)) + F.lit(0.5)) / F.lit(float(0x200000))
-
-
-def _sample(term: Column, weight: Column) -> Column:
-    """Bin, rank and mark of a term in one number: 7, 48 and 9 bits, ordered by bin and rank.
-
-    With r, c ~ Gamma(2, 1) and b ~ U(0, 1): t = floor(ln w / r + b) and
-    ln a = ln c - r (t - b) - r. The least a wins; the mark is a hash of term and t.
-    """
-    more = F.xxhash64(term)
-    r = -F.ln(_uniform(term, 0) * _uniform(term, 21))
-    c = -F.ln(_uniform(term, 42) * _uniform(more, 0))
-    b = _uniform(more, 21)
-    t = F.floor(F.ln(weight) / r + b)
-    rank = ((F.ln(c) - r * (t - b) - r + F.lit(64.0)) * F.lit(float(1 << 40))).cast("long")
-    mark = F.xxhash64(term, t).bitwiseAND(F.lit(511))
-    return F.shiftrightunsigned(more, 57) * F.lit(1 << 56) + rank * F.lit(512) + mark
-
-
 def text_samples(texts: DataFrame, ids: list[str], text: str = "text") -> DataFrame:
     """The samples of each whole text: ``ids`` and ``samples``, an ``array<int>`` of bin * 512 + mark.
 
@@ -49,8 +30,11 @@ def text_samples(texts: DataFrame, ids: list[str], text: str = "text") -> DataFr
     pairs = texts.select(*ids, words.alias("_w")).select(*ids, F.explode_outer(
         F.zip_with("_w", F.slice("_w", 2, F.size("_w")), lambda a, b: F.xxhash64(a, b))).alias("_term"))
     counted = pairs.groupBy(*ids, "_term").agg(F.count("*").alias("_weight"))
-    drawn = counted.select(*ids, F.when(F.col("_term").isNotNull(), _sample(F.col("_term"), F.col("_weight"))).alias("_s"))
-    least = drawn.groupBy(*ids, F.shiftright("_s", 56).alias("_bin")).agg(F.min("_s").alias("_s"))
+    places = F.explode(F.sequence(F.lit(1), F.col("_weight").cast("int"))).alias("_place")
+    # One hash gives bin (7 bits), rank and mark (the last 9 bits).
+    drawn = counted.select(*ids, "_term", places).select(
+        *ids, F.when(F.col("_term").isNotNull(), F.xxhash64("_term", "_place")).alias("_s"))
+    least = drawn.groupBy(*ids, F.shiftrightunsigned("_s", 57).alias("_bin")).agg(F.min("_s").alias("_s"))
     code = F.col("_bin") * 512 + F.col("_s").bitwiseAND(F.lit(511))
     return least.groupBy(*ids).agg(F.sort_array(F.collect_list(code.cast("int"))).alias("samples"))
 

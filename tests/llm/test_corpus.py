@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,6 +95,20 @@ def test_fingerprints_estimate_similarity(spark):
     assert 0.3 < near < 0.75 and empty == 1.0
 
 
+def test_repeated_lines_keep_their_weight_in_fingerprints(spark):
+    """The estimate is near the exact similarity where a few word pairs make up most of the text."""
+    line = " ".join(WORDS[:10]) + " "
+    texts = [line * 100 + " ".join(f"{own}{i}" for i in range(300)) for own in "abcdef"]
+    sets = [Counter(zip(t.split(), t.split()[1:])) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    drawn = fingerprints.text_samples(rows, ["id"])
+    pairs = drawn.alias("a").join(drawn.alias("b"), F.col("a.id") < F.col("b.id"))
+    found = pairs.select("a.id", F.col("b.id").alias("other"), fingerprints.likeness(F.col("a.samples"), F.col("b.samples")).alias("near"))
+    for r in found.collect():
+        one, two = sets[r.id], sets[r.other]
+        assert abs(r.near - (one & two).total() / (one | two).total()) < 0.2
+
+
 def test_pattern_spans_equal_a_plain_search(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     pick = random.Random(3)
