@@ -131,6 +131,16 @@ def draws(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int,
     return np.take_along_axis(twice, at, axis=1) + away * U(0x9FB21C651E98DF25)
 
 
+def occurrences(shingle: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle as often as it occurs: its place in ``shingle``, and a number of its own for each occurrence.
+
+    Drawn one by one, repeated shingles spread over all bands by their weight.
+    """
+    at = np.repeat(np.arange(len(shingle)), count)
+    before = (np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)).astype(U)
+    return at, np.where(before == 0, shingle[at], mix(shingle[at] + before * U(0xD6E8FEB86659FD93)))
+
+
 def band_keys(words: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
     """``(node, bands, marks)`` for each text with words: keys under which near copies meet, a byte of each draw."""
 
@@ -139,11 +149,12 @@ def band_keys(words: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
             nodes = batch.column("node").to_numpy()
             for start, stop, codes, ends in slices(batch.column("words")):
                 text, shingle, count = shingle_sets(codes, ends, size)
-                weight = count * weights[(shingle % U(SLOTS)).astype(np.int64)].astype(np.float64)
+                at, single = occurrences(shingle, count)
+                text, weight = text[at], weights[(shingle % U(SLOTS)).astype(np.int64)].astype(np.float64)[at]
                 keys = np.broadcast_to(np.arange(BANDS, dtype=U), (stop - start, BANDS))
                 marks = np.empty((stop - start, ROWS, BANDS), np.int8)
                 for row in range(ROWS):
-                    drawn = draws(text, shingle, weight, stop - start, row)
+                    drawn = draws(text, single, weight, stop - start, row)
                     keys, marks[:, row] = mix(keys * U(0x9E3779B97F4A7C15) + drawn), (drawn >> U(56)).astype(np.uint8).view(np.int8)
                 full = np.flatnonzero(np.diff(ends, prepend=0) > 0)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys[full].ravel().view(np.int64)), BANDS)

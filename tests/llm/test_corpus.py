@@ -109,6 +109,14 @@ def test_repeated_lines_keep_their_weight_in_fingerprints(spark):
         assert abs(r.near - (one & two).total() / (one | two).total()) < 0.2
 
 
+def test_texts_with_repeated_lines_meet(spark):
+    line = " ".join(WORDS[:10]) + " "
+    texts = [line * 100 + " ".join(f"{own}{i}" for i in range(100)) for own in "abcdefgh"] + [prose(i) for i in range(20, 60)]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame([(t,) for t in texts], "text string"))
+    sizes = [r["count"] for r in classes.groupBy("root").count().collect()]
+    assert sizes == [8]
+
+
 def test_pattern_spans_equal_a_plain_search(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     pick = random.Random(3)
