@@ -88,25 +88,28 @@ def disclosing_terms(docs: DataFrame, text: str = "text", spans: str = "spans",
     ``docs`` has texts with their pattern spans. Terms are words of at least four letters
     within ``near`` characters of a value. A term must stand by the value in ``support``
     different surroundings, and these must be half of all its places by that value, so that
-    copies of one passage prove nothing. Gives ``(term, disclosure)`` and ``(node, terms)``,
-    where ``node`` is the 64-bit hash of a text. All documents count.
+    copies of one passage prove nothing. Equal texts count once. Gives ``(term, disclosure)`` and ``(node, terms)``,
+    where ``node`` is the 64-bit hash of a text.
     """
     value = whole(text)
     found = docs.where(F.size(spans) > 0).select(value.alias("t"), F.explode(spans).alias("s"))
+    found = found.withColumn("node", F.xxhash64("t"))
     left = F.substring("t", F.greatest(F.lit(1), F.col("s.start") + 1 - near), F.least(F.lit(near), F.col("s.start")))
     right = F.substring("t", F.col("s.end") + 1, F.lit(near))
     around = F.concat_ws(" ", left, right)
     words = F.filter(F.array_distinct(F.split(F.lower(around), WORD_EDGE)), lambda w: w.rlike(r"^\p{L}{4,}$"))
     entity = F.xxhash64(F.substring("t", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")))
-    places = found.select(entity.alias("entity"), F.xxhash64(around).alias("around"), F.explode(words).alias("term"))
+    spots = found.select("node", F.col("s.start").alias("start"), entity.alias("entity"), F.xxhash64(around).alias("around"), words.alias("words"))
+    spots = spots.dropDuplicates(["node", "start", "entity"])
+    places = spots.select("entity", "around", F.explode("words").alias("term"))
     together = places.groupBy("entity", "term").agg(F.countDistinct("around").alias("n"), F.count("*").alias("places"))
     together = fix(together.where((F.col("n") >= support) & (2 * F.col("n") >= F.col("places"))), "disclosure-pairs")
 
     present = docs.select(F.xxhash64(value).alias("node"), F.explode(F.array_distinct(F.split(F.lower(value), WORD_EDGE))).alias("term"))
-    present = fix(present.join(together.select("term").distinct(), "term", "left_semi"), "disclosure-places")
+    present = fix(present.join(together.select("term").distinct(), "term", "left_semi").distinct(), "disclosure-places")
     by_term = present.groupBy("term").agg(F.count("*").alias("n_term"))
     by_entity = places.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = float(max(2, docs.count()))
+    total = float(max(2, docs.select(F.xxhash64(value)).distinct().count()))
     joined = together.join(by_term, "term").join(by_entity, "entity")
     tells = F.ln(total * F.col("n") / (F.col("n_term") * F.col("n_entity"))) / F.ln(F.greatest(F.lit(2.0), total / F.col("n_entity")))
     terms = joined.groupBy("term").agg(F.max(tells).alias("disclosure")).where(F.col("disclosure") >= threshold)

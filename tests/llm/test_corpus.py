@@ -137,6 +137,14 @@ def test_terms_that_reveal_a_number_are_removed(spark):
     assert clean[0] == "Ask old [TERM] at [PHONE] xAsk" and clean[6] == "[TERM], hello" and clean[7] is None
 
 
+def test_copies_do_not_hide_terms_that_reveal_a_number(spark):
+    texts = [f"{a} {b} Wendeline at +1 (017) 555-7713 x{a}" for a in ("Ask", "Call", "Meet") for b in ("old", "new")]
+    texts += texts[:1] * 100 + [f"some other text {i}" for i in range(200)]
+    terms, _ = personal_data.disclosing_terms(
+        spark.createDataFrame([(t,) for t in texts], "text string").withColumn("spans", personal_data.pattern_spans("text")))
+    assert "wendeline" in {r.term for r in terms.collect()}
+
+
 def test_lexicon_learns_words_and_folds_them(spark):
     rows = [(prose(i, 40) + (" grimbly" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
