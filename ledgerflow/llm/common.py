@@ -24,6 +24,16 @@ def fix(df: DataFrame, job: str) -> DataFrame:
     return materialize(df, new_run_dir(df.sparkSession, job))
 
 
+def distinct_sample(rows: DataFrame, most: int, text: str = "text") -> DataFrame:
+    """One row for each of at most ``most`` different texts, those with the smallest hash, kept in ``_h``.
+
+    The hashes are chosen first, so only the texts of the sample are moved.
+    """
+    keyed = rows.withColumn("_h", F.xxhash64(text))
+    last = keyed.select("_h").distinct().orderBy("_h").limit(most).agg(F.max("_h")).first()[0]
+    return keyed.where(F.col("_h") <= F.lit(last).cast("long")).dropDuplicates(["_h"])
+
+
 def text_key(text: str | Column) -> Column:
     """A 128-bit key of a whole text; equal texts, and only those, share it."""
     return F.unhex(F.md5(F.encode(whole(text), "UTF-8")))

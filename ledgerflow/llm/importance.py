@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import fix, read_corpus, whole
+from ledgerflow.llm.common import distinct_sample, fix, read_corpus, whole
 from ledgerflow.llm.near_duplicates import U, mix, slices, word_hashes
 from ledgerflow.llm.toxicity import labelled_documents
 
@@ -94,12 +94,12 @@ def gumbel_top(rows: DataFrame, weight: str, share: float, seed_columns: list[st
 def resampled_documents(spark: SparkSession, root: str, max_targets: int = 20_000) -> DataFrame:
     """Importance of every document for a corpus like the texts labelled good, and whether it is drawn.
 
-    The target model is fitted on at most ``max_targets`` labelled texts. The share drawn is the
+    The target model is fitted on at most ``max_targets`` different labelled texts. The share drawn is the
     share of good texts among the labelled ones (all, if there are no labels).
     """
     docs = read_corpus(spark, root)
     labelled = labelled_documents(docs, read_corpus(spark, root, "labels")).where("quality in (0, 1)")
     share = labelled.agg(F.avg("quality")).first()[0]
-    good = labelled.where("quality = 1").orderBy(F.xxhash64("text")).limit(max_targets)
-    weighed = docs.select("doc_id", importance("text", bucket_counts(good), bucket_counts(docs)).alias("log_weight"))
+    good = labelled.where("quality = 1")
+    weighed = docs.select("doc_id", importance("text", bucket_counts(distinct_sample(good, max_targets)), bucket_counts(docs)).alias("log_weight"))
     return gumbel_top(weighed, "log_weight", 1.0 if share is None else share, ["doc_id"])

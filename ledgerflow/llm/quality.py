@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_corpus, whole
+from ledgerflow.llm.common import distinct_sample, read_corpus, whole
 from ledgerflow.llm.toxicity import labelled_documents
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
@@ -88,24 +88,22 @@ def _fit(x: np.ndarray, y: np.ndarray, steps: int = 25) -> np.ndarray:
     return w
 
 
-def learn_lines(labelled: DataFrame, text: str = "text", label: str = "quality", max_documents: int = 5_000,
-                max_lines: int = 200) -> LineField:
+def learn_lines(labelled: DataFrame, text: str = "text", label: str = "quality", max_documents: int = 5_000) -> LineField:
     """Fit the line labeller on texts marked 1 (good) or 0 (poor).
 
-    At most ``max_documents`` texts, those with the smallest hash, and of each at most
-    ``max_lines`` lines are used. Lines start with the label of their text. As good lines
+    All lines of at most ``max_documents`` different texts, those with the smallest hash, are
+    used. Lines start with the label of their text. As good lines
     also stand in poor texts, lines of poor texts that look like content are then
     relabelled, and the weight of agreeing neighbours is fitted by pseudo-likelihood.
     Without texts of both kinds every line counts as content.
     """
     known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
-    rows = known.select(F.xxhash64(text).alias("_h"), F.col(text).alias("text"), F.col(label).alias("good"))
-    rows = rows.orderBy("_h").limit(max_documents)
+    rows = distinct_sample(known.select(F.col(text).alias("text"), F.col(label).alias("good")), max_documents)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [(k * 1.0, float(good), *f) for k, (value, good) in enumerate(zip(batch["text"], batch["good"]))
-                   for f in line_features(value.split("\n")[:max_lines])]
+                   for f in line_features(value.split("\n"))]
             yield pd.DataFrame(out, columns=["doc", "good", *FEATURES], dtype="float64")
 
     schema = ", ".join(f"{c} double" for c in ("doc", "good", *FEATURES))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bpe import Memory
-from ledgerflow.llm.common import fix, held_out, read_corpus, whole
+from ledgerflow.llm.common import distinct_sample, fix, held_out, read_corpus, whole
 
 #: Letters of other scripts that look like a Latin letter, and that letter.
 LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһӏνοαρτυικ", "aeopcyxijsdhlvoaptuik")
@@ -128,8 +128,8 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
     label or text are left out. Without any toxic row the lexicon is empty and every score low.
     """
     known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
-    known = known.select(F.xxhash64(text).alias("_h"), F.col(text).alias("text"), F.col(label).alias("toxic"))
-    rows = known.orderBy("_h").limit(max_documents).dropDuplicates(["_h"]).repartition(16, "_h")
+    known = known.select(F.col(text).alias("text"), F.col(label).alias("toxic"))
+    rows = distinct_sample(known, max_documents).repartition(16, "_h")
     folded = F.pandas_udf(lambda texts: texts.map(fold), "string")
     rows = fix(rows.select(folded("text").alias("folded"), "toxic"), "toxicity-sample")
 

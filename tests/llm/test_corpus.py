@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerflow.llm import (bpe, extract, fingerprints, importance, near_duplicates, packing, personal_data, quality,
+from ledgerflow.llm import (bpe, common, extract, fingerprints, importance, near_duplicates, packing, personal_data, quality,
                             sharding, toxicity)
 
 WORDS = "the harbour keeps small boats warm under grey morning light while gulls argue over bread near old stone steps".split()
@@ -145,6 +145,14 @@ def test_copies_do_not_hide_terms_that_reveal_a_number(spark):
     assert "wendeline" in {r.term for r in terms.collect()}
 
 
+def test_copies_do_not_crowd_out_other_labelled_texts(spark):
+    good, poor = [prose(i, 30) for i in range(20)], ["$$ BUY BUY ## NOW | " * 5 + str(i) for i in range(20)]
+    rows = spark.createDataFrame([(t, 1) for t in good for _ in range(50)] + [(t, 0) for t in poor], "text string, quality int")
+    assert sorted(r.text for r in common.distinct_sample(rows, 40).collect()) == sorted(good + poor)
+    field = quality.learn_lines(rows, max_documents=40)
+    assert field.label(quality.line_features([good[0]])) == [True] and field.label(quality.line_features([poor[0]])) == [False]
+
+
 def test_lexicon_learns_words_and_folds_them(spark):
     rows = [(prose(i, 40) + (" grimbly" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
