@@ -18,6 +18,8 @@ from ledgerflow.llm.common import read_corpus, whole
 BINS = 128
 #: Documents whose texts are sorted together to find each one's neighbour.
 NEIGHBOURS = 256
+#: The run of the rows without a key, below that of any key.
+KEYLESS = -(1 << 60)
 
 
 def text_samples(texts: DataFrame, ids: list[str], text: str = "text") -> DataFrame:
@@ -71,13 +73,15 @@ def edited_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     The neighbour is the document with the next lower key (for the lowest: the highest).
     In the edited copy the last third of the text gives way to the start of the neighbour.
     Documents are brought together by runs of keys, so whole texts move once; the last of
-    each run takes its neighbour from a table with one text for each run. Rows without a
-    key are left out; rows that share a key follow each other in the order of their texts.
+    each run takes its neighbour from a table with one text for each run. Rows that
+    share a key follow each other in the order of their texts; so do those without a key,
+    which are neighbours only of each other.
     """
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), whole(text).alias("text"))
-    rows = rows.withColumn("run", F.floor(F.col("key") / NEIGHBOURS))
+    rows = docs.select(F.col(key).alias("key"), whole(text).alias("text"))
+    rows = rows.withColumn("run", F.coalesce(F.floor(F.col("key") / NEIGHBOURS), F.lit(KEYLESS)))
     heads = rows.groupBy("run").agg(F.max_by("text", F.struct("key", "text")).alias("head"))
-    below = lower_neighbours(rows.select("run").distinct(), "run").withColumnRenamed("run", "_of")
+    below = lower_neighbours(rows.select("run").where(F.col("run") != KEYLESS).distinct(), "run")
+    below = below.union(docs.sparkSession.range(1).select(F.lit(KEYLESS), F.lit(KEYLESS))).withColumnRenamed("run", "_of")
     heads = heads.join(below, heads["run"] == below["below"]).select(F.col("_of").alias("run"), "head")
     order = Window.partitionBy("run").orderBy(F.desc("key"), F.desc("text"))
     rows = rows.select("run", "key", "text", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next"))

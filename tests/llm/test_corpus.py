@@ -153,6 +153,12 @@ def test_copies_do_not_crowd_out_other_labelled_texts(spark):
     assert field.label(quality.line_features([good[0]])) == [True] and field.label(quality.line_features([poor[0]])) == [False]
 
 
+def test_rows_without_a_key_get_fingerprints(spark):
+    rows = spark.createDataFrame([(None, prose(1)), (None, prose(2)), (3, prose(3)), (900, prose(4))], "doc_id long, text string")
+    found = fingerprints.edited_copies(rows).collect()
+    assert sorted((r.doc_id or 0) for r in found) == [0, 0, 3, 900] and all(r.samples and r.next_samples for r in found)
+
+
 def test_lexicon_learns_words_and_folds_them(spark):
     rows = [(prose(i, 40) + (" grimbly" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
