@@ -28,6 +28,8 @@ KINDS = [*PATTERNS, "term"]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 WORD_EDGE = r"[\s\p{Punct}]+"
+#: Words that can be names: with a letter, and not of one to three small letters only.
+NAME = r"^(?!\p{Ll}{1,3}$)(?=.*\p{L})[\p{L}\p{N}]+$"
 
 
 def _luhn(digits: Column) -> Column:
@@ -81,14 +83,21 @@ def pattern_spans(text: str | Column) -> Column:
     return F.concat(*found)
 
 
+def _names(text: Column) -> Column:
+    """The different words of a text that can be names, in small letters."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, WORD_EDGE), lambda w: w.rlike(NAME)), F.lower))
+
+
 def disclosing_terms(docs: DataFrame, text: str = "text", spans: str = "spans", threshold: float = 0.8,
                      support: int = 3, near: int = 48) -> tuple[DataFrame, DataFrame]:
     """Terms that reveal a protected value, and the texts they are in.
 
-    ``docs`` has texts with their pattern spans. Terms are words of at least four letters
-    within ``near`` characters of a value. A term must stand by the value in ``support``
-    different surroundings, and these must be half of all its places by that value, so that
-    copies of one passage prove nothing. Equal texts count once. Gives ``(term, disclosure)`` and ``(node, terms)``,
+    ``docs`` has texts with their pattern spans. Terms are words anywhere in a text with a
+    value, also short ones and ones with digits, but not short words in small letters. A term
+    must occur with the value in ``support`` different surroundings, and these must be half of
+    all its places with that value, so that copies of one passage prove nothing. Surroundings
+    are the ``near`` characters around the value for the words in them; for all words of a
+    text they are its pair of words with the least hash, which near copies mostly share. Equal texts count once. Gives ``(term, disclosure)`` and ``(node, terms)``,
     where ``node`` is the 64-bit hash of a text.
     """
     value = whole(text)
@@ -97,20 +106,31 @@ def disclosing_terms(docs: DataFrame, text: str = "text", spans: str = "spans",
     left = F.substring("t", F.greatest(F.lit(1), F.col("s.start") + 1 - near), F.least(F.lit(near), F.col("s.start")))
     right = F.substring("t", F.col("s.end") + 1, F.lit(near))
     around = F.concat_ws(" ", left, right)
-    words = F.filter(F.array_distinct(F.split(F.lower(around), WORD_EDGE)), lambda w: w.rlike(r"^\p{L}{4,}$"))
+    words = _names(around)
     entity = F.xxhash64(F.substring("t", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")))
     spots = found.select("node", F.col("s.start").alias("start"), entity.alias("entity"), F.xxhash64(around).alias("around"), words.alias("words"))
     spots = spots.dropDuplicates(["node", "start", "entity"])
     places = spots.select("entity", "around", F.explode("words").alias("term"))
-    together = places.groupBy("entity", "term").agg(F.countDistinct("around").alias("n"), F.count("*").alias("places"))
-    together = fix(together.where((F.col("n") >= support) & (2 * F.col("n") >= F.col("places"))), "disclosure-pairs")
+    often = spots.groupBy("entity").agg(F.countDistinct("node").alias("n")).where(F.col("n") >= support).select("entity")
+    inner = F.split(F.regexp_replace("t", PATTERNS["email"], " "), WORD_EDGE)
+    pairs = F.zip_with(inner, F.slice(inner, 2, F.size(inner)), lambda a, b: F.xxhash64(a, b))
+    wide = found.select("node", "t", entity.alias("entity")).join(often, "entity", "left_semi")
+    wide = wide.select("node", "entity", F.array_min(pairs).alias("around"), _names(F.array_join(inner, " ")).alias("words"))
+    wide = fix(wide.dropDuplicates(["node", "entity"]), "disclosure-texts-with-values")
+
+    def candidates(places: DataFrame, spots: DataFrame) -> DataFrame:
+        found = places.groupBy("entity", "term").agg(F.countDistinct("around").alias("n"), F.count("*").alias("places"))
+        found = found.where((F.col("n") >= support) & (2 * F.col("n") >= F.col("places")))
+        return found.join(spots.groupBy("entity").agg(F.countDistinct("around").alias("n_entity")), "entity")
+
+    together = candidates(places, spots).union(candidates(wide.select("entity", "around", F.explode("words").alias("term")), wide))
+    together = fix(together, "disclosure-pairs")
 
     present = docs.select(F.xxhash64(value).alias("node"), F.explode(F.array_distinct(F.split(F.lower(value), WORD_EDGE))).alias("term"))
     present = fix(present.join(together.select("term").distinct(), "term", "left_semi").distinct(), "disclosure-places")
     by_term = present.groupBy("term").agg(F.count("*").alias("n_term"))
-    by_entity = places.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = float(max(2, docs.select(F.xxhash64(value)).distinct().count()))
-    joined = together.join(by_term, "term").join(by_entity, "entity")
+    joined = together.join(by_term, "term")
     tells = F.ln(total * F.col("n") / (F.col("n_term") * F.col("n_entity"))) / F.ln(F.greatest(F.lit(2.0), total / F.col("n_entity")))
     terms = joined.groupBy("term").agg(F.max(tells).alias("disclosure")).where(F.col("disclosure") >= threshold)
     texts = present.join(terms, "term").groupBy("node").agg(F.collect_set("term").alias("terms"))

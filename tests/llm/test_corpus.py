@@ -145,6 +145,18 @@ def test_copies_do_not_hide_terms_that_reveal_a_number(spark):
     assert "wendeline" in {r.term for r in terms.collect()}
 
 
+def test_names_far_from_a_number_are_found(spark):
+    """Made-up people: a long title stands between name and number; near copies of one text prove nothing."""
+    title = "senior inspector of the grey harbour and its many old stone steps by the morning light"
+    texts = [f"{prose(i)} Li wendel77 Wendeline, {title}, +1 (017) 555-7713" for i in range(12)]
+    copied = prose(50) + " Rarely seen Zanzibar. " + prose(51)
+    texts += [f"{copied} +1 (018) 555-1234 {copied} {i}" for i in range(12)] + [f"{title} {prose(i)}" for i in range(100, 400)]
+    terms, _ = personal_data.disclosing_terms(
+        spark.createDataFrame([(t,) for t in texts], "text string").withColumn("spans", personal_data.pattern_spans("text")))
+    found = {r.term for r in terms.collect()}
+    assert {"li", "wendel77", "wendeline"} <= found and not found & {"zanzibar", "inspector", "harbour", "the"}
+
+
 def test_copies_do_not_crowd_out_other_labelled_texts(spark):
     good, poor = [prose(i, 30) for i in range(20)], ["$$ BUY BUY ## NOW | " * 5 + str(i) for i in range(20)]
     rows = spark.createDataFrame([(t, 1) for t in good for _ in range(50)] + [(t, 0) for t in poor], "text string, quality int")
