@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import read_corpus, whole
+from ledgerflow.llm.common import own_memory, read_corpus, whole
 
 WORD_END = "</w>"
 NEVER = 1 << 60
@@ -166,11 +166,19 @@ class WordCodec:
 
 
 @lru_cache(maxsize=2)
-def codec(spec: str) -> WordCodec:
-    """One codec in each Python worker, so that its word memory serves many batches."""
+def _codec(spec: str) -> WordCodec:
     return WordCodec(spec)
 
 
+def codec(spec: str) -> WordCodec:
+    """One codec in each Python worker, so that its word memory serves many batches.
+
+    It goes when another operator starts to work in the same worker.
+    """
+    own_memory("bpe", _codec.cache_clear)
+    return _codec(spec)
+
+
 def vocabulary(path: str | None = None) -> str:
     """The text of a vocabulary file; by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:

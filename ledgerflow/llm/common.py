@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,34 @@ def distinct_sample(rows: DataFrame, most: int, text: str = "text") -> DataFrame
     return keyed.where(F.col("_h") <= F.lit(last).cast("long")).dropDuplicates(["_h"])
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """At most ``most`` different texts that have a 0/1 ``label``, those with the smallest hash.
+
+    Documents of the part that is held out for measuring are left out. The sample is chosen by
+    id and hash alone; only its own texts are then fetched, with a broadcast of at most ``most`` ids.
+    """
+    known = labels.where(~held_out("doc_id") & F.col(label).isin(0, 1)).select("doc_id", label)
+    keys = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("_h")).join(known, "doc_id")
+    chosen = keys.groupBy("_h").agg(F.min(F.struct("doc_id", label)).alias("_one")).orderBy("_h").limit(most)
+    chosen = fix(chosen.select("_h", "_one.*"), "labelled-ids")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("_h"))
+    return fix(texts.drop("_h"), "labelled-texts")
+
+
+_memories: dict[str, Callable[[], object]] = {}
+
+
+def own_memory(owner: str, drop: Callable[[], object] = dict) -> None:
+    """Called when an operator starts to work in a Python worker: others' memories are dropped.
+
+    Spark reuses its workers, so what one operator remembers for speed would else stay in the
+    executor's memory while the next one fills its own. ``drop`` forgets what ``owner`` remembers.
+    """
+    for name in [name for name in _memories if name != owner]:
+        _memories.pop(name)()
+    _memories[owner] = drop
+
+
 def text_key(text: str | Column) -> Column:
     """A 128-bit key of a whole text; equal texts, and only those, share it."""
     return F.unhex(F.md5(F.encode(whole(text), "UTF-8")))

@@ -2,8 +2,9 @@
 
 Words and pairs of words are hashed to a fixed number of buckets. The bucket frequencies of
 the target texts and of the whole corpus are two generative models; the log ratio of a
-document's probabilities under them, taken by its length, is its importance. Adding Gumbel
-noise and keeping the highest sums draws documents without replacement in proportion to it.
+document's probabilities under them, taken for each n-gram, is its log importance: by the plain
+sum, length alone would decide. With Gumbel noise added, the highest keys are a draw without
+replacement in proportion to ``exp(log importance / temperature)``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import distinct_sample, fix, read_corpus, whole
+from ledgerflow.llm.common import distinct_sample, fix, held_out, labelled_documents, own_memory, read_corpus, whole
 from ledgerflow.llm.near_duplicates import U, mix, slices, word_hashes
-from ledgerflow.llm.toxicity import labelled_documents
 
 BUCKETS = 1 << 16
 RANKS = 1 << 16
@@ -57,6 +57,7 @@ def importance(text: str | Column, target: np.ndarray, corpus: np.ndarray) -> Co
 
     @F.arrow_udf("double")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own_memory("importance")
         for column in batches:
             out = np.zeros(len(column))
             for start, stop, words, ends in slices(column):
@@ -68,15 +69,16 @@ def importance(text: str | Column, target: np.ndarray, corpus: np.ndarray) -> Co
     return run(word_hashes(whole(text)))
 
 
-def gumbel_top(rows: DataFrame, weight: str, share: float, seed_columns: list[str], scale: float = 0.01) -> DataFrame:
-    """``rows`` with ``sample_key`` (weight and Gumbel noise times ``scale``) and ``selected`` for the top share.
+def gumbel_top(rows: DataFrame, weight: str, share: float, seed_columns: list[str], temperature: float = 0.01) -> DataFrame:
+    """``rows`` with ``sample_key`` (log weight and Gumbel noise times ``temperature``) and ``selected`` for the top share.
 
-    The noise depends on the seed columns only, so a rerun draws the same rows. The limit is
+    Rows are drawn in proportion to ``exp(weight / temperature)``: near 0 the best always win, a
+    high temperature draws evenly. The noise depends on the seed columns only, so a rerun draws the same rows. The limit is
     found by counting keys in fixed ranges and sorting only the range in which it lies; rows
     that tie with the last selected one are selected too.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(*seed_columns, F.lit("gumbel")), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
-    keyed = fix(rows.withColumn("sample_key", F.col(weight) - F.lit(scale) * F.ln(-F.ln(uniform))), "importance")
+    keyed = fix(rows.withColumn("sample_key", F.col(weight) - F.lit(temperature) * F.ln(-F.ln(uniform))), "importance")
     low, high, n = keyed.agg(F.min("sample_key"), F.max("sample_key"), F.count("*")).first()
     wanted = round(share * n)
     if not wanted:
@@ -98,8 +100,8 @@ def resampled_documents(spark: SparkSession, root: str, max_targets: int = 20_00
     share of good texts among the labelled ones (all, if there are no labels).
     """
     docs = read_corpus(spark, root)
-    labelled = labelled_documents(docs, read_corpus(spark, root, "labels")).where("quality in (0, 1)")
-    share = labelled.agg(F.avg("quality")).first()[0]
-    good = labelled.where("quality = 1")
-    weighed = docs.select("doc_id", importance("text", bucket_counts(distinct_sample(good, max_targets)), bucket_counts(docs)).alias("log_weight"))
+    labels = read_corpus(spark, root, "labels")
+    share = labels.where(~held_out("doc_id") & F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
+    good = distinct_sample(labelled_documents(docs, labels.where("quality = 1"), "quality", max_targets), max_targets)
+    weighed = docs.select("doc_id", importance("text", bucket_counts(good), bucket_counts(docs)).alias("log_weight"))
     return gumbel_top(weighed, "log_weight", 1.0 if share is None else share, ["doc_id"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import fix, read_corpus, whole
+from ledgerflow.llm.common import fix, own_memory, read_corpus, whole
 from ledgerflow.llm.components import components
 
 SLOTS = 1 << 17
@@ -82,6 +82,7 @@ def shingle_weights(words: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_memory("near duplicates")
         counts, texts = np.zeros(SLOTS + 1, np.int64), 0
         for batch in batches:
             for start, stop, codes, ends in slices(batch.column("words")):

@@ -21,13 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import distinct_sample, read_corpus, whole
-from ledgerflow.llm.toxicity import labelled_documents
+from ledgerflow.llm.common import distinct_sample, labelled_documents, own_memory, read_corpus, whole
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 SYMBOLS = re.compile(r"[#*$%&|<>]").findall
 FEATURES = ("bias", "log_words", "symbols", "marks", "capitals", "digits", "stutter", "closed", "repeated", "word_length")
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
+#: Most labelled texts that the line labeller is fitted on.
+MAX_DOCUMENTS = 5_000
 
 
 def line_features(lines: list[str]) -> list[list[float]]:
@@ -88,7 +89,7 @@ def _fit(x: np.ndarray, y: np.ndarray, steps: int = 25) -> np.ndarray:
     return w
 
 
-def learn_lines(labelled: DataFrame, text: str = "text", label: str = "quality", max_documents: int = 5_000) -> LineField:
+def learn_lines(labelled: DataFrame, text: str = "text", label: str = "quality", max_documents: int = MAX_DOCUMENTS) -> LineField:
     """Fit the line labeller on texts marked 1 (good) or 0 (poor).
 
     All lines of at most ``max_documents`` different texts, those with the smallest hash, are
@@ -102,17 +103,17 @@ def learn_lines(labelled: DataFrame, text: str = "text", label: str = "quality",
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(k * 1.0, float(good), *f) for k, (value, good) in enumerate(zip(batch["text"], batch["good"]))
-                   for f in line_features(value.split("\n"))]
-            yield pd.DataFrame(out, columns=["doc", "good", *FEATURES], dtype="float64")
+            out = [(float(k == 0), float(good), *f) for value, good in zip(batch["text"], batch["good"])
+                   for k, f in enumerate(line_features(value.split("\n")))]
+            yield pd.DataFrame(out, columns=["first", "good", *FEATURES], dtype="float64")
 
-    schema = ", ".join(f"{c} double" for c in ("doc", "good", *FEATURES))
+    schema = ", ".join(f"{c} double" for c in ("first", "good", *FEATURES))
     data = rows.select("text", "good").mapInPandas(features, schema).toPandas().to_numpy()
     if len(data) == 0 or len(set(data[:, 1])) < 2:
         return LineField((1.0,) + (0.0,) * (len(FEATURES) - 1), 0.0)
-    doc, y, x = data[:, 0], data[:, 1], data[:, 2:]
+    first, y, x = data[:, 0], data[:, 1], data[:, 2:]
     y = np.where((y == 0) & (x @ _fit(x, y) > 0), 1.0, y)
-    same = np.concatenate([doc[1:] == doc[:-1], [False]])
+    same = np.concatenate([first[1:] == 0, [False]])
     signs = 2 * y - 1
     after = np.where(same, np.roll(signs, -1), 0)
     before = np.where(np.roll(same, 1), np.roll(signs, 1), 0)
@@ -150,6 +151,7 @@ def judge(text: str | Column, field: LineField, min_share: float = 0.5) -> Colum
 
     @F.pandas_udf(VERDICT)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own_memory("quality")
         for texts in batches:
             out = []
             for value in texts:
@@ -167,7 +169,7 @@ def judge(text: str | Column, field: LineField, min_share: float = 0.5) -> Colum
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs = read_corpus(spark, root)
-    field = learn_lines(labelled_documents(docs, read_corpus(spark, root, "labels")))
+    field = learn_lines(labelled_documents(docs, read_corpus(spark, root, "labels"), "quality", MAX_DOCUMENTS))
     judged = docs.select("doc_id", judge("text", field).alias("_v"))
     return judged.select("doc_id", "_v.n_words", "_v.word_chars", "_v.n_symbols", "_v.n_dup_lines", "_v.n_repeat_words",
                          "_v.base_failed", "_v.kept", "_v.content_share")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bpe import Memory
-from ledgerflow.llm.common import distinct_sample, fix, held_out, read_corpus, whole
+from ledgerflow.llm.common import distinct_sample, fix, held_out, labelled_documents, own_memory, read_corpus, whole
 
 #: Letters of other scripts that look like a Latin letter, and that letter.
 LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһӏνοαρτυικ", "aeopcyxijsdhlvoaptuik")
@@ -34,6 +34,8 @@ LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһӏνοαρτυικ", "aeopc
 SUBSTITUTES = str.maketrans("013457@$", "oieastas")
 SPACES = str.maketrans({ch: " " for ch in string.punctuation + string.whitespace + "\x00«»“”„‘’…–—·¡¿"})
 STEM_LENGTHS = range(4, 9)
+#: Most labelled texts that a lexicon is learned from.
+MAX_DOCUMENTS = 20_000
 #: Words that a worker remembers its findings for while it learns.
 REMEMBERED = 200_000
 
@@ -116,7 +118,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> tuple[float, flo
     return float(w[0]), float(w[1])
 
 
-def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic", max_documents: int = 20_000,
+def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic", max_documents: int = MAX_DOCUMENTS,
                   min_support: int = 4, min_weight: float = 3.0) -> Lexicon:
     """Learn entries, exceptions and the scale of scores from rows with a 0/1 label.
 
@@ -193,6 +195,7 @@ def toxicity(text: str | Column, lexicon: Lexicon) -> Column:
 
     @F.pandas_udf("double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own_memory("toxicity", _ready.cache_clear)
         ready = _ready(*parts)
         for texts in batches:
             yield texts.map(ready.score).astype("float64")
@@ -200,15 +203,9 @@ def toxicity(text: str | Column, lexicon: Lexicon) -> Column:
     return run(whole(text))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with their labels, but none of the part that is held out for measuring."""
-    fit = labels.where(~held_out("doc_id")).select("doc_id", "toxic", "quality")
-    return docs.select("doc_id", "text").join(fit, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity of every document, by a lexicon learned from the labels that are not held out."""
     docs = read_corpus(spark, root)
-    lexicon = learn_lexicon(labelled_documents(docs, read_corpus(spark, root, "labels")))
+    lexicon = learn_lexicon(labelled_documents(docs, read_corpus(spark, root, "labels"), "toxic", MAX_DOCUMENTS))
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity("text", lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
