@@ -7,30 +7,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import quality, toxicity
 from ledgerflow.llm.bpe import vocabulary
-from ledgerflow.llm.common import fix, read_corpus
+from ledgerflow.llm.common import fix, labelled_documents, read_corpus
 from ledgerflow.llm.near_duplicates import near_duplicate_classes, text_node
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.personal_data import find_personal_data, redact
-from ledgerflow.llm.quality import judge, learn_lines
-from ledgerflow.llm.toxicity import labelled_documents, learn_lexicon, toxicity
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def labelled(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def labelled(spark: SparkSession, root: str, label: str, most: int) -> DataFrame:
     """The labels' own texts, from the stored documents: earlier stages may have dropped some."""
-    return labelled_documents(read_corpus(spark, root), read_corpus(spark, root, "labels"))
+    return labelled_documents(read_corpus(spark, root), read_corpus(spark, root, "labels"), label, most)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity is under 0.3."""
-    return docs.where(toxicity("text", learn_lexicon(labelled(spark, docs, root))) < 0.3).select(COLUMNS)
+    lexicon = toxicity.learn_lexicon(labelled(spark, root, "toxic", toxicity.MAX_DOCUMENTS))
+    return docs.where(toxicity.toxicity("text", lexicon) < 0.3).select(COLUMNS)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return docs.where(judge("text", learn_lines(labelled(spark, docs, root)))["kept"]).select(COLUMNS)
+    field = quality.learn_lines(labelled(spark, root, "quality", quality.MAX_DOCUMENTS))
+    return docs.where(quality.judge("text", field)["kept"]).select(COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
