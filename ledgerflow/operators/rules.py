@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import amount_text, read_number
+from ledgerflow.functions.strict_json import json_array
 from ledgerflow.operators.common import small_side
-from ledgerflow.schemas import ACTIONS, CONDITIONS
+from ledgerflow.schemas import ACTION, ACTIONS, CONDITION
 from ledgerflow.sources.sinks import materialize, new_run_dir
 
 FIELDS = ("payee", "notes", "amount")
@@ -28,12 +29,6 @@ RULE_COLUMNS = ["id", "name", "priority", "is_active", "match_type", "conditions
 
 # ---------------------------------------------------------------- normal form
 
-def _json_list(text: Column, schema) -> Column:
-    """A JSON array of objects, or null when the text is not one."""
-    looks_like_array = F.trim(text).startswith("[")
-    return F.when(looks_like_array, F.from_json(text, schema, {"mode": "PERMISSIVE"}))
-
-
 def normalize_rules(rules: DataFrame) -> DataFrame:
     """Rules in one typed form, whether stored as lists or as JSON text.
 
@@ -41,8 +36,8 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
     objects; the unreadable list is then null. Defaults: match type ``any``,
     priority 0, active.
     """
-    conds = F.coalesce(F.col("conditions"), _json_list(F.col("conditions_json"), CONDITIONS))
-    acts = F.coalesce(F.col("actions"), _json_list(F.col("actions_json"), ACTIONS))
+    conds = F.coalesce(F.col("conditions"), json_array(F.col("conditions_json"), CONDITION))
+    acts = F.coalesce(F.col("actions"), json_array(F.col("actions_json"), ACTION))
     return rules.select(
         "id",
         "name",

@@ -147,6 +147,15 @@ MODEL_REPLIES = T.StructType(
     ]
 )
 
+SAVED_DOCUMENTS = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("saved_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # Parsed booking rows of a statement file.
 STATEMENT_ROWS = T.StructType(
     [
@@ -171,4 +180,5 @@ TABLES = {
     "import_log": IMPORT_LOG,
     "statement_files": STATEMENT_FILES,
     "model_replies": MODEL_REPLIES,
+    "saved_documents": SAVED_DOCUMENTS,
 }
