@@ -42,29 +42,32 @@ def top_positions(df: DataFrame, order: list[Column], n: int, name: str = "posit
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def with_positions(df: DataFrame, order: list[Column], name: str = "position",
-                   partitions: int | None = None) -> DataFrame:
-    """Number all rows 1, 2, ... in ``order`` without gathering them in one task.
+def with_running_total(df: DataFrame, order: list[Column], value: Column, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """The sum of ``value`` over each row and all before it in ``order``, without gathering rows in one task.
 
-    Rows are range-partitioned on the order, numbered within each range, and offset
-    by the row counts of the ranges before it. ``order`` must be a total order
-    (end it with a unique key) so that ranges split evenly and numbers are stable.
+    Rows are range-partitioned on the order, summed within each range, and offset
+    by the sums of the ranges before it. ``order`` must be a total order
+    (end it with a unique key) so that ranges split evenly and totals are stable.
     Range borders come from a sample and differ between runs of a plan, so the ranged
-    rows are written once, then counted and numbered from there.
+    rows are written once, then summed from there.
     """
     spark = df.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.withColumn("_value", value).repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, new_run_dir(spark, "positions"))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    sums = ranged.groupBy("_range").agg(F.sum("_value").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.sum("_value").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return (
-        ranged.join(F.broadcast(offsets), "_range")
+        ranged.join(F.broadcast(offsets), "_range")  # one row for each range
         .withColumn(name, local + F.col("_offset"))
-        .drop("_range", "_offset")
+        .drop("_range", "_offset", "_value")
     )
+
+
+def with_positions(df: DataFrame, order: list[Column], name: str = "position",
+                   partitions: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, ... in ``order``, a total order; see ``with_running_total``."""
+    return with_running_total(df, order, F.lit(1), name, partitions)
