@@ -1,6 +1,7 @@
 """Edge cases of the operators on small rows built by the tests."""
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 import pytest
@@ -23,16 +24,14 @@ def D(x):
     return Decimal(x)
 
 
-def test_fingerprint_vectors(spark):
-    rows = [
-        (dt.date(2024, 1, 15), D("-45.50"), "Grocery Store", "Weekly shopping", 0, "2024-01-15_-45.5_17ca6dfe"),
-        (dt.date(2024, 1, 15), D("-45.50"), "Grocery Store", "Weekly shopping", 1, "2024-01-15_-45.5_a39700c2"),
-        (dt.date(2024, 1, 16), D("3000.00"), "Salary", "Monthly salary", 0, "2024-01-16_3000.0_493cd57e"),
-        (dt.date(2024, 2, 1), D("12345678.90"), "Müller GmbH", "", 0, "2024-02-01_12345678.9_5cddbbf9"),
-    ]
-    df = spark.createDataFrame(rows, "date date, amount decimal(18,2), payee string, notes string, occ int, want string")
-    got = df.select(imported_id(F.col("date"), F.col("amount"), F.col("payee"), F.col("notes"), F.col("occ")).alias("g"), "want")
-    assert all(r["g"] == r["want"] for r in got.collect())
+def test_fingerprints_hash_the_row_and_its_occurrence(spark):
+    rows = [(dt.date(2022, 11, 3), D("-8.10"), "Kiosk Süd", "Beleg 7", 0), (dt.date(2022, 11, 3), D("-8.10"), "Kiosk Süd", "Beleg 7", 4),
+            (dt.date(2019, 2, 28), D("12345678.00"), None, None, 1)]
+    df = spark.createDataFrame(rows, "date date, amount decimal(18,2), payee string, notes string, occ int")
+    got = df.select(imported_id(F.col("date"), F.col("amount"), F.col("payee"), F.col("notes"), F.col("occ"))).collect()
+    for (found,), (date, amount, payee, notes, occurrence) in zip(got, rows):
+        content = f"{date}_{float(amount)}_{payee}_{notes or ''}_{occurrence}"
+        assert found == f"{date}_{float(amount)}_{hashlib.md5(content.encode()).hexdigest()[:8]}"
 
 
 def test_amount_text_matches_float_text(spark):
@@ -61,13 +60,12 @@ def _set(cat):
 
 
 @pytest.fixture(scope="module")
-def probe_rows(spark):
-    # Made-up transactions for rule tests.
+def kiosk_rows(spark):
     return _ledger(spark, [
-        (1, dt.date(2024, 1, 1), "Bookbarn.com", None, "-150.00"),
-        (2, dt.date(2024, 1, 2), "Walnutco", "weekly 50%_off", "-50.00"),
-        (3, dt.date(2024, 1, 3), "Hilltop Grocery", "", "-50.00"),
-        (4, dt.date(2024, 1, 4), None, None, "3000.00"),
+        (11, dt.date(2022, 5, 9), "STRASSE 9, Kiosk", "Beleg #7 (50% off)", "-0.05"),
+        (12, dt.date(2022, 5, 9), None, "zum kiosk", "1200.00"),
+        (13, dt.date(2022, 6, 1), "KIOSK_9", None, "-12.30"),
+        (14, dt.date(2022, 6, 2), "", "", "0.00"),
     ])
 
 
@@ -80,36 +78,49 @@ def _pairs(spark, rows, rules):
     return a
 
 
-def test_contains_and_comparisons(spark, probe_rows):
-    rules = [
-        (1, 0, True, "any", [_cond("payee", "contains", "bookbarn")], _set("Shop")),
-        (2, 0, True, "any", [_cond("amount", "<", "-100")], _set("Big")),
-        (3, 0, True, "any", [_cond("amount", "equals", "-50")], _set("No")),
-        (4, 0, True, "any", [_cond("amount", "equals", "-50.0")], _set("Yes")),
-        (5, 0, True, "any", [_cond("notes", "contains", "50%_")], _set("Literal")),
-        (6, 0, True, "all", [_cond("payee", "contains", "grocery"), _cond("amount", ">", "-60")], _set("Food")),
-        (7, 0, True, "all", [], _set("Empty")),
-        (8, 0, True, "any", [_cond("memo", "contains", "a")], _set("Unknown field")),
-        (9, 0, True, "any", [_cond("payee", "CONTAINS", "a")], _set("Unknown op")),
-        (10, 0, True, "any", [_cond("amount", ">", "abc")], _set("Unreadable")),
-        (11, 0, True, "ALL", [_cond("payee", "contains", "wal"), _cond("payee", "contains", "zzz")], _set("All")),
-    ]
-    got = _pairs(spark, probe_rows, rules)
-    assert got == [(1, 1), (1, 2), (2, 4), (2, 5), (3, 4), (3, 6)]
-
-
-def test_first_active_rule_wins(spark, probe_rows):
+#: Match type, conditions (field, operator, value), and the rows that they match.
+CASES = [
+    ("any", [("payee", "contains", "kIOSK")], {11, 13}),
+    ("any", [("notes", "contains", "kiosk")], {12}),
+    ("any", [("payee", "contains", "k_9")], {13}),
+    ("any", [("notes", "contains", "50% o")], {11}),
+    ("any", [("payee", "contains", "")], {11, 12, 13, 14}),
+    ("any", [("payee", "equals", "")], {12, 14}),
+    ("any", [("payee", "equals", "kiosk_9")], {13}),
+    ("any", [("payee", "equals", "kiosk")], set()),
+    ("any", [("amount", "equals", "-12.3")], {13}),
+    ("any", [("amount", "equals", "-12.30")], set()),
+    ("any", [("amount", "contains", "00.0")], {12}),
+    ("any", [("amount", "<", " -1.2e1 ")], {13}),
+    ("any", [("amount", ">", "-.05")], {12, 14}),
+    ("any", [("amount", ">", "nothing")], set()),
+    ("any", [("payee", "Contains", "kiosk")], set()),
+    ("any", [("date", "contains", "2022")], set()),
+    ("any", [], set()),
+    ("all", [], set()),
+    ("any", [("amount", "<", "-10"), ("notes", "contains", "kiosk")], {12, 13}),
+    ("all", [("amount", "<", "-10"), ("payee", "contains", "kiosk")], {13}),
+    ("Any", [("amount", "<", "-10"), ("notes", "contains", "kiosk")], set()),
+]
+
+
+def test_each_condition_matches_its_rows(spark, kiosk_rows):
+    rules = [(i, 0, i % 2 == 0, kind, [_cond(*c) for c in conditions], _set("Any")) for i, (kind, conditions, _) in enumerate(CASES)]
+    found = _pairs(spark, kiosk_rows, rules)
+    assert found == sorted((row, i) for i, (_, _, rows) in enumerate(CASES) for row in rows)
+
+
+def test_the_first_active_rule_labels_a_row(spark, kiosk_rows):
+    """Rule 5 wins row 13 though it sets no category, and rule 8 has the smaller id of two equal ones."""
     rules = [
-        (1, 10, True, "any", [_cond("payee", "contains", "a")], _set("Low id")),
-        (2, 10, True, "any", [_cond("payee", "contains", "a")], _set("High id")),
-        (3, 99, False, "any", [_cond("payee", "contains", "a")], _set("Inactive")),
-        (4, 20, True, "any", [_cond("payee", "equals", "walnutco")], [{"action_type": "mark_transfer", "value": "25"}]),
+        (9, 3, True, "any", [_cond("payee", "contains", "9")], _set("Later")),
+        (8, 3, True, "any", [_cond("payee", "contains", "9")], _set("Snacks")),
+        (5, 4, True, "any", [_cond("payee", "contains", "_9")], [{"action_type": "mark_transfer", "value": "31"}]),
+        (1, 7, False, "any", [_cond("payee", "contains", "9")], _set("Switched off")),
     ]
-    eff = effective_ledger(probe_rows, spark.createDataFrame([], schemas.OVERRIDES))
-    won = {r["id"]: r for r in RU.categorize_uncategorized(eff, _rules(spark, rules)).collect()}
-    assert won[1]["rule_id"] == 1 and won[1]["category"] == "Low id"
-    assert won[2]["rule_id"] == 4 and won[2]["category"] is None and won[2]["transfer_account_id"] == 25
-    assert 4 not in won
+    eff = effective_ledger(kiosk_rows, spark.createDataFrame([], schemas.OVERRIDES))
+    won = {(r.id, r.rule_id, r.category, r.transfer_account_id) for r in RU.categorize_uncategorized(eff, _rules(spark, rules)).collect()}
+    assert won == {(11, 8, "Snacks", None), (13, 5, None, 31)}
 
 
 def test_rule_plans_agree_on_stored_tables(spark):
