@@ -4,10 +4,11 @@ All text of a page is grouped by its tag path, the chain of elements from the ro
 to it. Article paragraphs share a path with much text and punctuation; menus and notices
 have paths with many short, linked pieces. Each path gets the text length and the
 punctuation of its blocks, both taken by the number of blocks and smoothed over the paths
-that lie in the same element (so that a heading follows its paragraphs). The best path
-tells which element holds the content. Everything in that element belongs to the article,
-however short: list items, table cells and a nested headline take the score of the element
-around them. Elsewhere the fused score decides whole paths.
+that lie in the same element (so that a heading follows its paragraphs). Where a page has
+``article`` elements (or else a ``main``), the one whose blocks have the highest scores is the
+content, and nothing else. Otherwise the best path tells which element holds the content.
+Everything in that element belongs to the article, however short: list items, table cells and a
+nested headline take the score of the element around them. Elsewhere the fused score decides whole paths.
 
 Elements whose names say that they hold comments, notices and the like are left out, unless
 the content itself turns out to be in them.
@@ -32,10 +33,17 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track br wbr".split())
-#: Elements that never hold the article, and names in class, id or role that suggest the same.
-#: A name counts if it has no other words: "cookie-notice" does, "no-sidebar" and "section-header" don't.
-ASIDE = frozenset("nav header footer aside form menu dialog button select head".split())
-ASIDE_NAMES = re.compile(
+#: Elements that never hold the article.
+ASIDE = frozenset("nav footer aside form menu dialog button select head".split())
+#: Names in class, id or role that suggest the same, and words that may stand beside them. A name with any
+#: other word says nothing: "cookie-bar" and "related-posts" do, "no-sidebar" and "comments-open" don't.
+ASIDE_WORDS = (r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu[a-z]*|breadcrumbs?|footer|side-?bar|cookies?|"
+               r"consent|notices?|newsletter|subscribe|comments?|respond|replies|disqus[a-z]*|related|share|sharing|social|login|popup|modal)")
+BESIDE = (r"(?:area|bar|block|body|bottom|box|buttons?|container|content|form|inner|items?|left|links?|list|message|page|posts?|primary|"
+          r"readers?|right|secondary|section|signup|site|slot|text|thread|top|unit|user|widgets?|wrap(?:per)?|[0-9]+)")
+ASIDE_NAMES = re.compile(rf"(?:{BESIDE}[-_])*{ASIDE_WORDS}(?:[-_](?:{ASIDE_WORDS}|{BESIDE}))*|(?:site[-_])?header", re.I)
+HEADING = re.compile(r"h[1-6]")
+NAMES = re.compile(
     r"(?:(?:^|[-_])(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu[a-z]*|breadcrumbs?|header|footer|side-?bar|cookie[a-z]*|"
     r"consent|notices?|newsletter|subscribe|comments?|respond|replies|disqus[a-z]*|related|share|social|login|popup|modal)(?=[-_]|$))+",
     re.I)
@@ -46,10 +54,11 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、]").findall
 def _mark(name: str, attributes: str, path: tuple[str, ...]) -> str:
     """The mark "-" for an element that never holds the article, "~" for one whose names suggest so, else nothing."""
     if name in ASIDE:
-        # A header inside an article holds its heading.
-        return "" if name == "header" and ("article" in path or "main" in path) else "-"
-    if name in ("html", "body", "article", "main"):
+        return "-"
+    if name in ("html", "body", "article", "main") or HEADING.fullmatch(name):
         return ""
+    if name == "header":  # inside an article it holds the heading, elsewhere mostly the site's name
+        return "" if "article" in path or "main" in path else "~"
     names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).split()
     return "~" if any(map(ASIDE_NAMES.fullmatch, names)) else ""
 
@@ -108,15 +117,27 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]
     return out
 
 
-def _containers(best: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> set[int]:
-    """The elements that hold the blocks of the best path: their articles, or else the innermost they share."""
+def _named_content(found: list, scores: dict) -> int | None:
+    """The number of the ``article``, or else the ``main``, whose blocks score highest by path and length."""
     for name in ("article", "main"):
-        if name in best[0][0]:
-            at = best[0][0].index(name)
-            return {numbers[at] for _, numbers in best}
-    around = [numbers[:-1] for _, numbers in best]
-    shared = [one[0] for one in zip(*around) if len(set(one)) == 1]
-    return set(shared[-1:])
+        total: dict[int, float] = defaultdict(float)
+        for path, text, _, numbers in found:
+            if name in path:
+                total[numbers[path.index(name)]] += (scores[path] + 1) * len(text)
+        if total:
+            return max(total, key=total.get)
+    return None
+
+
+def _container(best: list[tuple[int, ...]]) -> int | None:
+    """The innermost element that all blocks of the best path share."""
+    shared = [one[0] for one in zip(*(numbers[:-1] for numbers in best)) if len(set(one)) == 1]
+    return shared[-1] if shared else None
+
+
+def _heads(path: tuple[str, ...], numbers: tuple[int, ...], held: int | None) -> bool:
+    """Whether a block is in a header that lies in the element ``held``, and in nothing else suspicious."""
+    return [name for name in path if name[0] == "~"] == ["~header"] and held in numbers[:path.index("~header")]
 
 
 def _suspicious(path: tuple[str, ...]) -> bool:
@@ -163,23 +184,30 @@ def _without_asides(found: list[tuple[tuple[str, ...], str, int, tuple[int, ...]
 def main_text(html: str, share: float = 0.1) -> str:
     """The article of a page, one block a line.
 
-    All blocks of the content element stay; where it is no ``article`` or ``main``, only those
-    that are not mostly links. Of other paths those under ``share`` of the best score are left out.
+    Of a page with an ``article`` or ``main`` all of it stays, and nothing else. Elsewhere all blocks of
+    the content element stay that are not mostly links, with those of a header in it; of other
+    paths those under ``share`` of the best score are left out.
     """
-    found = _without_asides(blocks(html))
+    every = blocks(html)
+    found = _without_asides(every)
     scores, size = _path_scores(found)
+    content = _named_content(found, scores)
+    if content is not None:
+        return "\n".join(text for _, text, _, numbers in found if content in numbers)
     top = max(scores.values(), default=0)
     if top <= 0:
         return ""
     first = next(path for path, *_ in found if scores[path] == top)
-    held = _containers([(path, numbers) for path, _, _, numbers in found if path == first])
-    named = "article" in first or "main" in first
+    held = _container([numbers for path, _, _, numbers in found if path == first])
+
+    shown = {numbers for *_, numbers in found}
 
     def stays(path: tuple[str, ...], numbers: tuple[int, ...]) -> bool:
-        inside = not held.isdisjoint(numbers) and (named or 2 * size[path][3] <= size[path][1])
-        return inside or scores[path] >= share * top
+        if numbers not in shown:
+            return _heads(path, numbers, held)
+        return held in numbers and 2 * size[path][3] <= size[path][1] or scores[path] >= share * top
 
-    return "\n".join(text for path, text, _, numbers in found if stays(path, numbers))
+    return "\n".join(text for path, text, _, numbers in every if stays(path, numbers))
 
 
 def extract(html: str | Column) -> Column:

@@ -213,6 +213,29 @@ def test_names_alone_do_not_hide_the_article():
     assert extract.main_text(f"<body><div class=modal><article>{inner}</article></div></body>") == want
 
 
+LONG = "A long text, with marks, and more of them. " * 8
+
+
+@pytest.mark.parametrize("name", ["comment-list", "comment-body", "comments-area", "reader-comments", "post-comments", "related-posts",
+                                  "site-footer", "sidebar-right", "cookie-bar", "newsletter-signup", "ad-container"])
+def test_named_asides_go(name):
+    beside = f"<div class='{name}'><p>{LONG}</p></div>"
+    assert extract.main_text(f"<body><div><h1>Head</h1><p>{LONG}</p><p>End.</p></div>{beside}</body>") == f"Head\n{LONG.strip()}\nEnd."
+
+
+def test_only_the_article_counts():
+    article, teaser = f"<article><h1>Head</h1><p>{LONG}</p></article>", "<article><p>Read more, of this. And that.</p></article>"
+    for around in (f"{article}<div><p>{LONG}</p><p>{LONG}</p></div>", f"{teaser}{article}{teaser}"):
+        assert extract.main_text(f"<body>{around}</body>") == f"Head\n{LONG.strip()}"
+    short = f"<article><p>One boat.</p></article><div class=thread><p>{LONG}</p></div>"
+    assert extract.main_text(f"<body>{short}</body>") == "One boat."
+
+
+def test_a_header_beside_its_text_holds_the_title():
+    page = f"<body><header><p>The site, with a name.</p></header><div><header><h1>Head</h1></header><p>{LONG}</p><p>End.</p></div></body>"
+    assert extract.main_text(page) == f"Head\n{LONG.strip()}\nEnd."
+
+
 def test_gumbel_top_draws_the_share(spark):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") / 1000).alias("w"))
     top = importance.gumbel_top(rows, "w", 0.25, ["doc_id"]).where("selected").agg(F.count("*"), F.min("w")).first()
