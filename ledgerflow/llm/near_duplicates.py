@@ -3,7 +3,9 @@
 Texts become weighted sets of word shingles (term frequency times a damped inverse document
 frequency). Improved consistent weighted sampling draws shingles so that two texts draw the
 same one with a probability equal to their weighted Jaccard similarity. Texts that agree on
-all draws of a band are candidates; each candidate link is then checked on the whole texts.
+all draws of a band are candidates, which are then compared as whole texts: first with one text
+of each band, then, where a band still holds texts of different classes, all with each other
+by matrix products in groups of a bounded size.
 
 Document frequencies are counted over all documents in a fixed number of slots that
 shingles are hashed to, so the table that every task needs never grows.
@@ -19,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import fix, own_memory, read_corpus, whole
+from ledgerflow.llm.compare import block_pairs, common_members, leaders
 from ledgerflow.llm.components import components
 
 SLOTS = 1 << 17
 BANDS, ROWS = 32, 6
-#: How far the share of equal draws may lie below the similarity: over four standard deviations.
-SLACK = 0.13
+#: Most texts in a group that is compared at once, and most words in it.
+MOST_TEXTS, MOST_WORDS = 512, 1 << 21
 #: Bits that hold the shingle in a sorted (document, shingle) number; the rest hold the document.
 BITS = 50
 CHUNK_WORDS, CHUNK_TEXTS = 1 << 20, 1 << 13
@@ -143,7 +146,7 @@ def occurrences(shingle: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def band_keys(words: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
-    """``(node, bands, marks)`` for each text with words: keys under which near copies meet, a byte of each draw."""
+    """``(node, bands)`` for each text with words: keys under which near copies meet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,17 +156,14 @@ def band_keys(words: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
                 at, single = occurrences(shingle, count)
                 text, weight = text[at], weights[(shingle % U(SLOTS)).astype(np.int64)].astype(np.float64)[at]
                 keys = np.broadcast_to(np.arange(BANDS, dtype=U), (stop - start, BANDS))
-                marks = np.empty((stop - start, ROWS, BANDS), np.int8)
                 for row in range(ROWS):
                     drawn = draws(text, single, weight, stop - start, row)
-                    keys, marks[:, row] = mix(keys * U(0x9E3779B97F4A7C15) + drawn), (drawn >> U(56)).astype(np.uint8).view(np.int8)
+                    keys = mix(keys * U(0x9E3779B97F4A7C15) + drawn)
                 full = np.flatnonzero(np.diff(ends, prepend=0) > 0)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys[full].ravel().view(np.int64)), BANDS)
-                bytes_ = pa.FixedSizeListArray.from_arrays(pa.array(marks[full].ravel()), BANDS * ROWS)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[start:stop][full]), lists.cast(pa.list_(pa.int64())),
-                                                  bytes_.cast(pa.list_(pa.int8()))], ["node", "bands", "marks"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[start:stop][full]), lists.cast(pa.list_(pa.int64()))], ["node", "bands"])
 
-    return words.mapInArrow(run, "node long, bands array<long>, marks array<tinyint>")
+    return words.mapInArrow(run, "node long, bands array<long>")
 
 
 def similarities(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
@@ -195,6 +195,30 @@ def similarities(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, size:
     return pairs.join(one, "a").join(two, "b").mapInArrow(run, "a long, b long, similarity double")
 
 
+def links_within(groups: DataFrame, texts: DataFrame, weights: np.ndarray, size: int, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that connect the alike texts of each group ``(part, node)``, all of which are compared.
+
+    The similarity is that of ``similarities``: a repeated shingle counts as so many members, each with its weight.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        nodes, members, damped = table.column("node").to_numpy(), [], []
+        for codes in (words.values.to_numpy(zero_copy_only=False) for chunk in table.column("words").chunks for words in chunk):
+            _, shingle, count = shingle_sets(codes, np.array([len(codes)]), size)
+            at, single = occurrences(shingle, count)
+            members.append(single)
+            damped.append(weights[(shingle % U(SLOTS)).astype(np.int64)].astype(np.float64)[at])
+        links = np.zeros((len(nodes), len(nodes)), bool)
+        for of, whole_size in ((None, [len(m) for m in members]), (damped, [w.sum() for w in damped])):
+            common, sizes = common_members(members, of), np.array(whole_size)
+            links |= common / (sizes[:, None] + sizes[None, :] - common) >= similarity
+        leader = leaders(links)
+        other = np.flatnonzero(leader != np.arange(len(nodes)))
+        return pa.table({"a": nodes[other], "b": nodes[leader[other]]})
+
+    return groups.join(texts, "node").groupBy("part").applyInArrow(run, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = 0.8, size: int = 5) -> DataFrame:
     """``(node, root)`` for every text that has near copies; equal texts are one node.
 
@@ -203,9 +227,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     ``similarity``. Texts without words, and texts unlike all others, are left out. First
     each text is checked against one that leads most of its bands; a band is led by the text
     that meets most others, such as the original of many edited copies. So large groups are
-    tied together with one link for each member. Then all texts that still
-    meet in a band but are in different classes, and agree on nearly enough draws, are
-    checked with each other.
+    tied together with one link for each member. Then the texts of each band that
+    still holds different classes are all compared with each other.
     """
     words = docs.select(text_node(text).alias("node"), word_hashes(whole(text)).alias("words"))
     weights = shingle_weights(words, size)
@@ -223,21 +246,15 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: floa
     links = tested.where(F.col("similarity") >= similarity)
     root = components(links)
 
-    placed = met.select("band", "node").join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("_l"), F.max("root").alias("_h")).where("_l < _h")
-    placed = placed.join(mixed.select("band"), "band", "left_semi")
-    placed = fix(placed.join(keys.dropDuplicates(["node"]), "node"), "near-mixed")
-    other = placed.select("band", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("marks").alias("b_marks"),
-                          F.col("bands").alias("b_bands"))
-    meeting = F.filter(F.zip_with("bands", "b_bands", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
-    equal = F.size(F.filter(F.zip_with("marks", "b_marks", lambda x, y: x == y), lambda same: same))
-    pairs = placed.withColumnRenamed("node", "a").join(other, "band").where("root < b_root")
-    pairs = pairs.where(F.get(meeting, F.lit(0)) == F.col("band"))  # each pair once, in its first common band
-    pairs = pairs.where(equal >= int(BANDS * ROWS * (similarity - SLACK)))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = pairs.join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = similarities(pairs, texts, weights, size).where(F.col("similarity") >= similarity)
-    return components(links.select("a", "b").union(more.select("a", "b")))
+    lengths = texts.select("node", F.size("words").alias("length"))
+    placed = met.select("band", "node").join(root, "node", "left").join(lengths, "node").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("_l"), F.max("root").alias("_h"), F.count("*").alias("texts"),
+                                       F.sum("length").alias("words"), F.bit_xor(F.xxhash64("node")).alias("_same")).where("_l < _h")
+    mixed = mixed.groupBy("_same", "texts", "words").agg(F.min("band").alias("band"))  # bands of the same texts once
+    share = F.greatest(F.col("texts") / MOST_TEXTS, F.col("words") / MOST_WORDS)
+    groups = fix(block_pairs(placed.join(mixed, "band"), F.col("band"), share, 1), "near-groups")
+    more = fix(links_within(groups, texts, weights, size, similarity), "near-more")
+    return components(links.select("a", "b").union(more))
 
 
 def text_node(text: str | Column) -> Column:
