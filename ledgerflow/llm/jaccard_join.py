@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.common import fix, own_memory, read_corpus, whole
+from ledgerflow.llm.compare import block_pairs, common_members, leaders
 from ledgerflow.llm.components import components
 from ledgerflow.llm.near_duplicates import U, mix, shingle_sets, slices, word_hashes
 
@@ -37,7 +38,6 @@ SPARE = 2
 #: Most sets, and most shingles, that are compared in one task at a time.
 MOST_SETS, MOST_SHINGLES = 512, 1 << 22
 PIVOTS, LEVELS = 8, 2
-COLUMNS = 1 << 14
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -131,31 +131,8 @@ def distance(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The first set that each one is connected to, by links among the given sets (itself, if it comes first)."""
-    sizes = np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(len(sets)), sizes)
-    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts > 1
-    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, int(shared.sum()), COLUMNS):
-        low, high = np.searchsorted(column, [first, first + COLUMNS])
-        held = np.zeros((len(sets), COLUMNS), np.float32)
-        held[row[low:high], column[low:high] - first] = 1
-        common += (held @ held.T).astype(np.int64)
-    links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    leader = np.full(len(sets), -1)
-    for k in range(len(sets)):
-        if leader[k] < 0:
-            reached = np.zeros(len(sets), bool)
-            reached[k] = True
-            new = reached
-            while new.any():
-                new = links[new].any(axis=0) & ~reached
-                reached = reached | new
-            leader[reached] = k
-    return leader
+    sizes, common = np.array([len(s) for s in sets]), common_members(sets)
+    return leaders(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
 
 
 def _compare(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -231,10 +208,8 @@ def linked_classes(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             blocks = groups.join(apart, "part", "left_anti")
             groups = cells.join(apart, "part", "left_semi").withColumn("cell", F.explode("cells"))
             groups = groups.select(F.xxhash64("part", "cell").alias("part"), "node", "size")
-        count = F.ceil(F.greatest(2 * F.col("sets") / MOST_SETS, 2 * F.col("shingles") / MOST_SHINGLES)).cast("int")
-        own = F.pmod(F.xxhash64("node", F.lit("block")), count).cast("int")
-        pair = F.explode(F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.xxhash64("part", F.least(k, own), F.greatest(k, own))))
-        ready.append(blocks.select(pair.alias("part"), "node"))
+        share = F.greatest(F.col("sets") / MOST_SETS, F.col("shingles") / MOST_SHINGLES)
+        ready.append(block_pairs(blocks, F.col("part"), share, 1))
         if level == LEVELS:
             break
     for part in ready:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerflow.llm import jaccard_join
+from ledgerflow.llm import compare, jaccard_join
 
 VOCABULARY = [a + b for a in "bdgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "er", "il")]
 
@@ -66,8 +66,7 @@ def test_components_equal_comparing_all_pairs(spark, monkeypatch, most):
 
 def test_links_at_the_limit():
     base = np.arange(100)
-    sets = [base[:90], base, base[:89], np.arange(200, 210)]
-    assert jaccard_join.linked_sets(sets, 90).tolist() == [0, 0, 0, 3]
+    assert jaccard_join.linked_sets([base[:90], base, base[:89], np.arange(200, 210)], 90).tolist() == [0, 0, 0, 3]
     assert jaccard_join.linked_sets([base, base[:89]], 90).tolist() == [0, 1]
 
 
@@ -77,3 +76,15 @@ def test_empty_table_and_repeated_rows(spark):
     assert len(found) == 5
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(None, 2, 4), (4, 2, 4), (4, 1, 4), (None, 0, None)}
     assert jaccard_join.jaccard_components(docs.limit(0)).count() == 0
+
+
+def test_weighted_members_in_common(monkeypatch):
+    monkeypatch.setattr(compare, "COLUMNS", 8)
+    pick = np.random.default_rng(3)
+    sets = [pick.choice(50, 20, replace=False) for _ in range(9)]
+    weight = pick.random(50)
+    plain = [[np.intersect1d(a, b) for b in sets] for a in sets]
+    off = ~np.eye(9, dtype=bool)
+    assert (compare.common_members(sets)[off] == np.array([[len(x) for x in row] for row in plain])[off]).all()
+    found = compare.common_members(sets, [weight[s] for s in sets])
+    assert np.allclose(found[off], np.array([[weight[x].sum() for x in row] for row in plain])[off])
