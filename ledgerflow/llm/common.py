@@ -64,11 +64,6 @@ def own_memory(owner: str, drop: Callable[[], object] = dict) -> None:
     _memories[owner] = drop
 
 
-def text_key(text: str | Column) -> Column:
-    """A 128-bit key of a whole text; equal texts, and only those, share it."""
-    return F.unhex(F.md5(F.encode(whole(text), "UTF-8")))
-
-
 def held_out(doc_id: str | Column, part: int = 2, parts: int = 4) -> Column:
     """Whether a document belongs to the part that no model is fitted on."""
     col = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -1,6 +1,5 @@
 """The corpus operators on small rows made up for the tests, against plain versions of the same work."""
 
-import hashlib
 import itertools
 import os
 import random
