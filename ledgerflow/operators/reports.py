@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import expense, income, money_sum
-from ledgerflow.operators.common import small_side
 from ledgerflow.schemas import MONEY
 
 
@@ -265,9 +264,3 @@ def excluding_categories(df: DataFrame, excluded: list[str]) -> DataFrame:
     if not excluded:
         return df
     return df.where(F.col("category").isNull() | ~F.col("category").isin(*excluded))
-
-
-def period_of(df: DataFrame, period: DataFrame) -> DataFrame:
-    """Rows of ``df`` inside the one-row ``period`` (start_date, end_date)."""
-    p = F.broadcast(period.select(F.col("start_date").alias("_s"), F.col("end_date").alias("_e")))
-    return df.join(p, (F.col("date") >= F.col("_s")) & (F.col("date") <= F.col("_e"))).drop("_s", "_e")

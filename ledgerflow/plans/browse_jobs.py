@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import browse as B
 from ledgerflow.operators.overlay import effective_ledger as overlay, with_account
 from ledgerflow.plans.sql import EFFECTIVE_LEDGER_CTE
-from ledgerflow.schemas import MONEY
 from ledgerflow.sources.tables import Tables
 
 

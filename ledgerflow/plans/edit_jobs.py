@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import edits as E
 from ledgerflow.operators.overlay import effective_ledger as overlay
-from ledgerflow.plans.sql import EFFECTIVE_LEDGER_CTE
 from ledgerflow.schemas import LEDGER, OVERRIDES
 from ledgerflow.sources.sinks import materialize, new_run_dir
 from ledgerflow.sources.tables import Tables

@@ -44,10 +44,6 @@ def write_csv(df: DataFrame, path: str, *partitions: str) -> None:
                    ignoreTrailingWhiteSpace=False).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def materialize(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Write ``df`` to a new folder and read it back, cutting its lineage.
 
