@@ -1,11 +1,12 @@
 """Text fingerprints by consistent weighted sampling, in column functions only.
 
 The terms of a text are its pairs of neighbouring words, weighted by their number. Every
-occurrence of a term (its first, second and so on) is dealt to a bin by hash, and each bin
-keeps the occurrence with the least hash. Two texts keep the same one in a bin with a
-probability equal to their generalised Jaccard similarity (sum of smaller weights over sum
-of larger weights), so the share of equal bins estimates it, also where few terms make up
-most of a text.
+occurrence of a term (its first, second and so on) is dealt to a bin by hash, so a term has a
+weight in each bin. Each bin then draws one term: Gamma-distributed numbers, the same for a
+term and bin in every text, give it a rounded weight and a rank, and the lowest rank is kept.
+Two texts draw the same term with the same rounded weight with a probability equal to their
+generalised Jaccard similarity (sum of smaller weights over sum of larger weights), so the
+share of equal bins estimates it, also where few terms make up most of a text.
 """
 
 from __future__ import annotations
@@ -22,6 +23,18 @@ NEIGHBOURS = 256
 KEYLESS = -(1 << 60)
 
 
+def _uniform(seed: int, *cols: str) -> tuple[Column, Column]:
+    """Two numbers between 0 and 1 from one hash of the columns."""
+    drawn = F.xxhash64(*cols, F.lit(seed))
+    return tuple((half + 0.5) / 2.0**32 for half in (F.shiftrightunsigned(drawn, 32), drawn.bitwiseAND(F.lit(0xFFFFFFFF))))
+
+
+def _gamma(seed: int, *cols: str) -> Column:
+    """A number with Gamma distribution (shape 2, scale 1) from a hash of the columns."""
+    one, two = _uniform(seed, *cols)
+    return -F.ln(one * two)
+
+
 def text_samples(texts: DataFrame, ids: list[str], text: str = "text") -> DataFrame:
     """The samples of each whole text: ``ids`` and ``samples``, an ``array<int>`` of bin * 512 + mark.
 
@@ -33,10 +46,16 @@ def text_samples(texts: DataFrame, ids: list[str], text: str = "text") -> DataFr
         F.zip_with("_w", F.slice("_w", 2, F.size("_w")), lambda a, b: F.xxhash64(a, b))).alias("_term"))
     counted = pairs.groupBy(*ids, "_term").agg(F.count("*").alias("_weight"))
     places = F.explode(F.sequence(F.lit(1), F.col("_weight").cast("int"))).alias("_place")
-    # One hash gives bin (7 bits), rank and mark (the last 9 bits).
-    drawn = counted.select(*ids, "_term", places).select(
-        *ids, F.when(F.col("_term").isNotNull(), F.xxhash64("_term", "_place")).alias("_s"))
-    least = drawn.groupBy(*ids, F.shiftrightunsigned("_s", 57).alias("_bin")).agg(F.min("_s").alias("_s"))
+    slot = F.when(F.col("_term").isNotNull(), F.shiftrightunsigned(F.xxhash64("_term", "_place"), 57)).alias("_bin")
+    dealt = counted.select(*ids, "_term", places).select(*ids, "_term", slot)
+    weighted = dealt.groupBy(*ids, "_term", "_bin").agg(F.ln(F.count("*")).alias("_log"))
+    drawn = weighted.select(*ids, "_term", "_bin", "_log", _gamma(1, "_term", "_bin").alias("_r"),
+                            _gamma(2, "_term", "_bin").alias("_c"), _uniform(3, "_term", "_bin")[0].alias("_shift"))
+    drawn = drawn.withColumn("_level", F.floor(F.col("_log") / F.col("_r") + F.col("_shift")))
+    rank = F.ln("_c") - F.col("_r") * (F.col("_level") - F.col("_shift") + 1)
+    # Rank and mark in one number: ranks lie between -128 and 4, the last 9 bits mark term and rounded weight.
+    packed = F.floor((rank + 128) * 2.0**44) * 512 + F.xxhash64("_term", "_level").bitwiseAND(F.lit(511))
+    least = drawn.select(*ids, "_bin", F.when(F.col("_bin").isNotNull(), packed).alias("_s")).groupBy(*ids, "_bin").agg(F.min("_s").alias("_s"))
     code = F.col("_bin") * 512 + F.col("_s").bitwiseAND(F.lit(511))
     return least.groupBy(*ids).agg(F.sort_array(F.collect_list(code.cast("int"))).alias("samples"))
 

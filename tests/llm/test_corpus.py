@@ -94,6 +94,25 @@ def test_fingerprints_estimate_similarity(spark):
     assert 0.3 < near < 0.75 and empty == 1.0
 
 
+def test_fingerprints_are_as_close_as_their_number_of_bins_allows(spark):
+    """Texts with words of very uneven number, against the exact weighted similarity."""
+    pick, texts = random.Random(11), []
+    for share in [i / 40 for i in range(41)]:
+        phrases = [f"{pick.choice(WORDS)}{i} {pick.choice(WORDS)} " * pick.choice([1, 1, 1, 2, 9, 40]) for i in range(150)]
+        texts.append(("".join(phrases), "".join(p if pick.random() < share else p.upper() for p in phrases)))
+
+    def pairs(text):
+        words = text.split()
+        return Counter(zip(words, words[1:] + [None]))
+
+    exact = [sum((pairs(a) & pairs(b)).values()) / sum((pairs(a) | pairs(b)).values()) for a, b in texts]
+    rows = spark.createDataFrame([(i, side, t) for i, two in enumerate(texts) for side, t in enumerate(two)], "id int, side int, text string")
+    drawn = fingerprints.text_samples(rows, ["id", "side"]).groupBy("id").pivot("side", [0, 1]).agg(F.first("samples"))
+    found = {r.id: r.near for r in drawn.select("id", fingerprints.likeness(F.col("0"), F.col("1")).alias("near")).collect()}
+    errors = np.array([found[i] - e for i, e in enumerate(exact)])
+    assert abs(errors.mean()) < 0.02 and np.sqrt((errors**2).mean()) < 0.06
+
+
 def test_repeated_lines_keep_their_weight_in_fingerprints(spark):
     """The estimate is near the exact similarity where a few word pairs make up most of the text."""
     line = " ".join(WORDS[:10]) + " "
