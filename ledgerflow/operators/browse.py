@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import money_sum
 from ledgerflow.functions.text import contains_ci
 from ledgerflow.operators.common import in_period, top_positions, with_positions
+from ledgerflow.schemas import MONEY
+
 
 def newest_first() -> list[Column]:
     """Newest first: date descending, then id descending."""
@@ -49,6 +52,34 @@ def period_slice(effective: DataFrame, start: str | None, end: str | None, accou
     return rows
 
 
+def filter_transactions(effective: DataFrame, category: str | None = None, lowest: Decimal | str | None = None,
+                        highest: Decimal | str | None = None, start: str | None = None, end: str | None = None,
+                        categorized: bool | None = None, account_ids: list[int] | None = None,
+                        text: str | None = None) -> DataFrame:
+    """Rows that pass every filter given; a filter left out lets all rows pass.
+
+    ``category`` is compared exactly, amounts are signed, all bounds are inclusive, and
+    ``text`` is searched for as in ``search``. A null field fails its filter.
+    """
+    rows = period_slice(effective, start, end, account_ids)
+    if category is not None:
+        rows = rows.where(F.col("category") == F.lit(category))
+    if lowest is not None:
+        rows = rows.where(F.col("amount") >= F.lit(lowest).cast(MONEY))
+    if highest is not None:
+        rows = rows.where(F.col("amount") <= F.lit(highest).cast(MONEY))
+    if categorized is not None:
+        rows = rows.where(F.col("is_categorized") == F.lit(categorized))
+    return rows if text is None else search(rows, text)
+
+
+def sorted_by(field: str, descending: bool = False) -> list[Column]:
+    """The order of a list sorted by ``date`` or ``amount``; of equal rows the highest id comes first."""
+    if field not in ("date", "amount"):
+        raise ValueError(f"transactions are sorted by date or amount, not by {field}")
+    return [F.desc(field) if descending else F.asc(field), F.desc("id")]
+
+
 def category_detail(slice_df: DataFrame, category: str) -> DataFrame:
     """A category's rows, newest first with positions, and the category's signed total on every row.
 

@@ -32,15 +32,18 @@ def category_hierarchy(categories: DataFrame) -> DataFrame:
     return j.select(F.col("id").alias("root_id"), "name", "color", kids.alias("children"))
 
 
+def parents_by_name(categories: DataFrame) -> DataFrame:
+    """``(name, parent)`` of each distinct category name; of several rows that with the smallest id counts."""
+    return categories.groupBy("name").agg(F.min_by("parent_category", "id").alias("parent"))
+
+
 def with_category_path(df: DataFrame, categories: DataFrame, category_col: str = "category") -> DataFrame:
     """Attach ``category_path``: ``Parent > Child``, the name itself, or ``Uncategorized``.
 
     The tree row with exactly the name (smallest id if several) gives the parent;
     a name not in the tree stays as it is.
     """
-    first = categories.groupBy(F.col("name").alias("_name")).agg(
-        F.min_by("parent_category", "id").alias("_parent")
-    )
+    first = parents_by_name(categories).toDF("_name", "_parent")
     j = df.join(small_side(first), df[category_col] == F.col("_name"), "left")
     cat = F.col(category_col)
     path = (
@@ -108,6 +111,35 @@ def messy_name_renames(categories: DataFrame) -> DataFrame:
     return categories.where(clean != F.col("name")).select("id", clean.alias("new_name"))
 
 
+def edit_categories(categories: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give categories a new parent and color.
+
+    ``changes`` holds ``id, parent_category, color``, at most one row for each category; a null
+    parent makes it a root. Names stay, so children and labels need no change. The result has
+    ``changed``, true if a stored value differs from the new one.
+    """
+    new = changes.select("id", F.struct("parent_category", "color").alias("_new"))
+    joined = categories.join(new, "id", "left")
+    old = F.struct("parent_category", "color")
+    after = F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(old)
+    return joined.withColumn("_after", after).select(
+        "id", "name", "_after.parent_category", "_after.color", "created_at", (~old.eqNullSafe(F.col("_after"))).alias("changed"))
+
+
+def two_level_changes(categories: DataFrame) -> DataFrame:
+    """Changes that bring the taxonomy to two levels with usable colors.
+
+    A category whose parent has a parent itself moves up one level; one whose parent isn't a
+    category becomes a root. A color that isn't ``#`` and six hex digits becomes the default one.
+    All are judged by the stored rows, so a chain of four levels takes two runs.
+    """
+    parents = small_side(parents_by_name(categories).toDF("_name", "_grand"))
+    joined = categories.join(parents, F.col("parent_category") == F.col("_name"), "left")
+    parent = F.when(_has_parent() & F.col("_name").isNotNull(), F.when(_has_parent("_grand"), F.col("_grand")).otherwise(F.col("parent_category")))
+    color = F.when(F.col("color").rlike(r"\A#[0-9A-Fa-f]{6}\z"), F.col("color")).otherwise(F.lit(DEFAULT_COLOR))
+    return joined.select("id", parent.alias("parent_category"), color.alias("color"))
+
+
 def delete_categories(categories: DataFrame, overrides: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete categories by id; overrides using a deleted name lose their label.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import browse as B
+from ledgerflow.operators.common import with_positions
 from ledgerflow.operators.overlay import effective_ledger as overlay, with_account
 from ledgerflow.plans.sql import EFFECTIVE_LEDGER_CTE
 from ledgerflow.sources.tables import Tables
@@ -115,3 +116,20 @@ REVIEW_QUEUE_SQL = f"""WITH {EFFECTIVE_LEDGER_CTE},
 s AS (SELECT *, CAST(row_number() OVER (ORDER BY date DESC, id DESC) AS INTEGER) AS position,
              count(*) OVER () AS uncategorized_total FROM eff WHERE is_categorized = false)
 SELECT id, position, date, payee, notes, amount, uncategorized_total FROM s WHERE position <= 100"""
+
+
+def filter_transactions(spark: SparkSession, root: str, sort: str = "amount", descending: bool = False, category: str | None = "Groceries",
+                        lowest: str | None = "-500.00", highest: str | None = "-5.00", start: str | None = "2020-01-01",
+                        end: str | None = "2025-12-31", categorized: bool | None = True, account_ids: tuple[int, ...] = (),
+                        text: str | None = None) -> DataFrame:
+    """All transactions that pass the filters, numbered in order of amount or date."""
+    t = Tables(spark, root)
+    rows = B.filter_transactions(overlay(t.ledger, t.ledger_overrides), category, lowest, highest, start, end, categorized,
+                                 list(account_ids), text)
+    return with_positions(rows, B.sorted_by(sort, descending)).select(
+        "id", "position", "account_id", "date", "payee", "notes", "amount", "category")
+
+
+FILTER_TRANSACTIONS_SQL = f"""WITH {EFFECTIVE_LEDGER_CTE}
+SELECT id, row_number() OVER (ORDER BY amount, id DESC) AS position, account_id, date, payee, notes, amount, category FROM eff
+WHERE category = 'Groceries' AND amount BETWEEN -500 AND -5 AND date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31' AND is_categorized"""

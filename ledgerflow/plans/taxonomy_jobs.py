@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import categories as C
 from ledgerflow.operators.overlay import effective_ledger as overlay
 from ledgerflow.plans.sql import EFFECTIVE_LEDGER_CTE
+from ledgerflow.sources.sinks import materialize, new_run_dir
 from ledgerflow.sources.tables import Tables
 
 
@@ -48,3 +49,19 @@ SELECT c.id, c.name, c.color,
        CASE WHEN c.parent_category IS NOT NULL AND c.parent_category <> '' AND r.name IS NOT NULL
             THEN r.color ELSE c.color END AS display_color
 FROM category_tree c LEFT JOIN r ON r.name = c.parent_category"""
+
+
+def edit_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Write the category table anew with two levels and usable colors, and tell which categories changed."""
+    tree = Tables(spark, root).category_tree
+    edited = C.edit_categories(tree, C.two_level_changes(tree))
+    return materialize(edited, f"{new_run_dir(spark, 'edit_categories')}/categories").drop("created_at")
+
+
+EDIT_CATEGORIES_SQL = """WITH p AS (SELECT name, arg_min_null(parent_category, id) AS grand FROM category_tree GROUP BY name),
+n AS (SELECT c.id, c.name, c.parent_category AS old_parent, c.color AS old_color,
+             CASE WHEN c.parent_category = '' OR p.name IS NULL THEN NULL WHEN p.grand <> '' THEN p.grand ELSE c.parent_category END AS parent_category,
+             CASE WHEN regexp_full_match(c.color, '#[0-9A-Fa-f]{6}') THEN c.color ELSE '#6366f1' END AS color
+      FROM category_tree c LEFT JOIN p ON p.name = c.parent_category)
+SELECT id, name, parent_category, color,
+       parent_category IS DISTINCT FROM old_parent OR color IS DISTINCT FROM old_color AS changed FROM n"""
