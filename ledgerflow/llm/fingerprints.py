@@ -1,8 +1,8 @@
 """Text fingerprints by consistent weighted sampling, in column functions only.
 
 The terms of a text are its pairs of neighbouring words, weighted by their number. Every
-occurrence of a term (its first, second and so on) is dealt to a bin by hash, so a term has a
-weight in each bin. Each bin then draws one term: Gamma-distributed numbers, the same for a
+occurrence of a term (its first, second and so on) is dealt to a bin of its own, so a term has
+a weight in each bin. Each bin then draws one term: Gamma-distributed numbers, the same for a
 term and bin in every text, give it a rounded weight and a rank, and the lowest rank is kept.
 Two texts draw the same term with the same rounded weight with a probability equal to their
 generalised Jaccard similarity (sum of smaller weights over sum of larger weights), so the
@@ -45,10 +45,11 @@ def text_samples(texts: DataFrame, ids: list[str], text: str = "text") -> DataFr
     pairs = texts.select(*ids, words.alias("_w")).select(*ids, F.explode_outer(
         F.zip_with("_w", F.slice("_w", 2, F.size("_w")), lambda a, b: F.xxhash64(a, b))).alias("_term"))
     counted = pairs.groupBy(*ids, "_term").agg(F.count("*").alias("_weight"))
-    places = F.explode(F.sequence(F.lit(1), F.col("_weight").cast("int"))).alias("_place")
-    slot = F.when(F.col("_term").isNotNull(), F.shiftrightunsigned(F.xxhash64("_term", "_place"), 57)).alias("_bin")
-    dealt = counted.select(*ids, "_term", places).select(*ids, "_term", slot)
-    weighted = dealt.groupBy(*ids, "_term", "_bin").agg(F.ln(F.count("*")).alias("_log"))
+    # A term's occurrences go to one bin after the other, from a start of its own; that gives its weight in each bin.
+    turns = F.explode(F.sequence(F.lit(0), F.least(F.col("_weight"), F.lit(BINS)).cast("int") - 1)).alias("_turn")
+    slot = F.when(F.col("_term").isNotNull(), (F.shiftrightunsigned("_term", 57) + F.col("_turn")) % BINS).alias("_bin")
+    weighted = counted.select(*ids, "_term", "_weight", turns).select(
+        *ids, "_term", slot, F.ln(F.ceil((F.col("_weight") - F.col("_turn")) / BINS)).alias("_log"))
     drawn = weighted.select(*ids, "_term", "_bin", "_log", _gamma(1, "_term", "_bin").alias("_r"),
                             _gamma(2, "_term", "_bin").alias("_c"), _uniform(3, "_term", "_bin")[0].alias("_shift"))
     drawn = drawn.withColumn("_level", F.floor(F.col("_log") / F.col("_r") + F.col("_shift")))
