@@ -41,3 +41,9 @@ def test_labels_are_found_without_storing_all_pairs(tables, stored):
     won = RU.winners(tables[0], RU.valid_rules(tables[1])).collect()
     assert {(r.id, r.category) for r in won} == {(i, f"c{RULES - 1}") for i in range(1, ROWS + 1)}
     assert max(stored) <= 3 * ROWS
+
+
+def test_matches_are_counted_without_storing_all_pairs(tables, stored):
+    counts = RU.rule_match_counts(*tables).collect()
+    assert {(r.rule_id, r.match_count) for r in counts} == {(i, ROWS) for i in range(RULES)}
+    assert max(stored) <= 3 * ROWS
