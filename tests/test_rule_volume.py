@@ -47,3 +47,9 @@ def test_matches_are_counted_without_storing_all_pairs(tables, stored):
     counts = RU.rule_match_counts(*tables).collect()
     assert {(r.rule_id, r.match_count) for r in counts} == {(i, ROWS) for i in range(RULES)}
     assert max(stored) <= 3 * ROWS
+
+
+def test_pairs_are_listed_without_storing_them(tables, stored):
+    pairs = RU.match_pairs(tables[0], RU.valid_rules(tables[1])).collect()
+    assert sorted(map(tuple, pairs)) == [(i, rule) for i in range(1, ROWS + 1) for rule in range(RULES)]
+    assert max(stored) <= 3 * ROWS
