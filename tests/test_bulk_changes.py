@@ -53,6 +53,16 @@ def test_conditions_join_the_first_rule_of_a_category(spark, stored):
         2: ["tram", "metro", "bus"], 5: ["rail", "tram"], 9: ["tea"], 10: ["novel"]}
 
 
+def test_long_lists_of_conditions_are_not_compared_pair_by_pair(spark, stored, capsys):
+    wanted = spark.range(3000).selectExpr("'Travel' AS category", "id AS seq",
+                                          "named_struct('field', 'payee', 'operator', 'contains', 'value', string(id % 2000)) AS condition")
+    summary, _ = rule_changes.add_conditions(stored, wanted)
+    assert texts(summary.first().conditions) == ["tram", "metro", *map(str, range(2000))]
+    summary.explain()
+    plan = capsys.readouterr().out
+    assert "array_except" not in plan and "array_distinct" not in plan
+
+
 def test_a_rule_without_conditions_left_is_deleted(spark, stored):
     gone = spark.createDataFrame([(2, 0), (2, 8), (9, 0)], "rule_id long, index int")
     assert {i: texts(c) for i, c in by_id(rule_changes.remove_conditions(stored, gone), "conditions").items()} == {2: ["metro"], 5: ["rail", "tram"]}
