@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import squeeze_spaces
@@ -37,16 +37,29 @@ def link_transfers(rows: DataFrame, max_days: int = 3) -> DataFrame:
     side = rows.where("amount <> 0").select(
         "id", "account_id", "date", F.abs("amount").alias("size"), (F.col("amount") > 0).alias("inflow"))
     by_account = side.groupBy("inflow", "size", "date", "account_id").agg(F.min("id").alias("id"))
-    first = Window.partitionBy("inflow", "size", "date").orderBy("id")
-    leading = by_account.withColumn("_rank", F.row_number().over(first)).where("_rank <= 2")
-
-    away = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days)))
-    offered = leading.withColumn("away", away).select(
-        (~F.col("inflow")).alias("inflow"), "size", F.date_add("date", F.col("away")).alias("date"),
-        F.struct(F.abs("away").alias("days"), F.col("id").alias("partner"), F.col("account_id").alias("account")).alias("offer"))
-    offers = offered.groupBy("inflow", "size", "date").agg(F.sort_array(F.collect_list("offer")).alias("offers"))
-    met = side.join(offers, ["inflow", "size", "date"])
-    best = F.get(F.filter("offers", lambda offer: offer["account"] != F.col("account_id")), F.lit(0))["partner"]
+    by_id = Window.partitionBy("inflow", "size", "date").orderBy("id")
+    leading = by_account.withColumn("_rank", F.row_number().over(by_id)).where("_rank <= 2")
+
+    # Each day with rows of an amount sees the leading rows of the days around it; two offers are enough for all its rows.
+    lead = F.struct("date", "id", "account_id")
+    days = leading.groupBy("size", "date").agg(F.collect_list(F.when(F.col("inflow"), lead)).alias("inflows"),
+                                               F.collect_list(F.when(~F.col("inflow"), lead)).alias("outflows"))
+    around = Window.partitionBy("size").orderBy(F.unix_date("date")).rangeBetween(-max_days, max_days)
+
+    def offers(column: str) -> Column:
+        near = F.transform(F.flatten(F.collect_list(column).over(around)), lambda o: F.struct(
+            F.abs(F.date_diff(o["date"], F.col("date"))).alias("days"), o["id"].alias("partner"), o["account_id"].alias("account")))
+        return F.sort_array(F.filter(near, lambda o: o["account"].isNotNull()))
+
+    sides = F.array(F.struct(F.lit(True).alias("inflow"), F.col("to_inflows").alias("offers")),
+                    F.struct(F.lit(False).alias("inflow"), F.col("to_outflows").alias("offers")))
+    offered = days.select("size", "date", offers("outflows").alias("to_inflows"), offers("inflows").alias("to_outflows"))
+    first = F.get("offers", F.lit(0))
+    offered = offered.select("size", "date", F.inline(sides)).where(F.size("offers") > 0).withColumn("first", first)
+    other = F.get(F.filter("offers", lambda o: o["account"] != F.col("first.account")), F.lit(0))
+    met = side.join(offered.withColumn("other", other).drop("offers"), ["inflow", "size", "date"])
+    best = F.when(F.col("first.account") != F.col("account_id"), F.col("first.partner")).when(
+        F.col("other.account") != F.col("account_id"), F.col("other.partner"))
     chosen = met.select("id", "date", "size", "inflow", best.alias("partner")).where("partner is not null")
 
     out = chosen.where("not inflow").select(F.col("id").alias("outflow_id"), F.col("partner").alias("inflow_id"), F.col("date").alias("_left"))

@@ -34,3 +34,9 @@ def test_transfers_are_mutual_best_partners(spark):
     want = {(a, b, by_id[b][3], (by_id[b][2] - by_id[a][2]).days) for a, b in best.items() if b is not None and best[b] == a and by_id[a][3] < 0}
     found = patterns.link_transfers(spark.createDataFrame(rows, "id long, account_id long, date date, amount decimal(18,2)"))
     assert {tuple(r) for r in found.collect()} == want and len(want) > 20
+
+
+def test_transfers_are_linked_without_a_copy_of_each_row_for_every_day(spark, capsys):
+    patterns.link_transfers(spark.createDataFrame([], "id long, account_id long, date date, amount decimal(18,2)")
+                            .union(spark.sql("SELECT id, id, current_date(), 1.00BD FROM range(9)"))).explain()
+    assert "Generate explode(" not in capsys.readouterr().out
