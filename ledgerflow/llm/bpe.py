@@ -64,7 +64,7 @@ class WordCodec:
     """
 
     #: Words kept with their ids in each Python worker; beyond that the memory starts anew.
-    CACHE_WORDS = 800_000
+    CACHE_WORDS = 200_000
 
     def __init__(self, spec: str):
         data = json.loads(spec)

@@ -26,6 +26,8 @@ from ledgerflow.llm.bpe import codec, vocabulary
 from ledgerflow.llm.common import read_corpus, whole
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+#: Documents whose pieces a worker holds before it hands them on.
+FRAME_DOCUMENTS = 500
 
 
 class HarmonicPacker:
@@ -104,10 +106,11 @@ def pack_documents(docs: DataFrame, spec: str, key: str = "doc_id", text: str =
             return out[["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
         for batch in batches:
-            pieces: list[tuple] = []
-            for doc, value in zip(batch["key"], batch["text"]):
-                pieces += packer.add(doc, words.encode_bytes(value) + end)
-            yield frame(pieces)
+            for first in range(0, len(batch), FRAME_DOCUMENTS):
+                part, pieces = batch.iloc[first:first + FRAME_DOCUMENTS], []
+                for doc, value in zip(part["key"], part["text"]):
+                    pieces += packer.add(doc, words.encode_bytes(value) + end)
+                yield frame(pieces)
         yield frame(list(packer.finish()))
 
     rows = docs.select(F.col(key).alias("key"), whole(text).alias("text"))
